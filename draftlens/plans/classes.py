@@ -174,3 +174,40 @@ def team_draft_ranking(classes: DataFrame) -> DataFrame:
         F.try_divide(F.col("total_av"), F.col("__picks").cast("double")).alias("av_per_pick"),
         "rank",
     )
+
+
+def _class_outcomes_sql() -> str:
+    from draftlens.plans.seasons import CAREER_VALUE_ROWS_SQL
+    from draftlens.plans.snaps import _SNAP_SHARES_CTE
+
+    return "WITH " + _SNAP_SHARES_CTE + f""",
+cv AS ({CAREER_VALUE_ROWS_SQL}),
+nfl AS (SELECT try_cast(season AS BIGINT) AS year, pbp_name, position, snap_type, snaps
+        FROM shares WHERE team = 'NFL' AND season <> 'All'),
+enriched AS (
+  SELECT CASE WHEN cv.drafted_by LIKE '%Ravens%' THEN 'Redwater Ravens'
+              WHEN cv.drafted_by LIKE '%Lowfield%' THEN 'Riverton Badgers' ELSE cv.drafted_by END AS drafted_by,
+         cv.yr, cv.year, cv.fo_master_id, cv.g, cv.gs, cv.av, cv.car_av, cv.pb, cv.ap1, nfl.snaps
+  FROM cv LEFT JOIN nfl
+    ON cv.year IS NOT DISTINCT FROM nfl.year AND cv.pbp_id IS NOT DISTINCT FROM nfl.pbp_name
+   AND cv.pos2 IS NOT DISTINCT FROM nfl.position
+   AND (CASE WHEN cv.pos2 IN ('DB', 'DL', 'LB') THEN 'def' WHEN cv.pos2 = 'ST' THEN 'st' ELSE 'off' END)
+       = nfl.snap_type)
+SELECT drafted_by, yr, CAST(count(DISTINCT year) AS BIGINT) AS n_year,
+       CAST(count(DISTINCT fo_master_id) AS BIGINT) AS n_picks,
+       coalesce(sum(g), 0) AS n_games, coalesce(sum(gs), 0) AS n_starts, coalesce(sum(av), 0) AS av,
+       coalesce(sum(car_av), 0) AS car_av, coalesce(sum(snaps), 0) AS snaps,
+       coalesce(sum(pb), 0) AS pb, coalesce(sum(ap1), 0) AS ap1
+FROM enriched GROUP BY drafted_by, yr
+"""
+
+
+# Reference SQL (DuckDB): class outcomes from the raw season and snap tables.
+CLASS_OUTCOMES_SQL = _class_outcomes_sql()
+
+TEAM_DRAFT_RANKING_SQL = f"""
+SELECT drafted_by, CAST(count(*) AS BIGINT) AS n_classes, sum(av) AS total_av,
+       sum(av) / sum(n_picks) AS av_per_pick,
+       CAST(rank() OVER (ORDER BY sum(av) DESC) AS BIGINT) AS rank
+FROM ({CLASS_OUTCOMES_SQL}) c WHERE drafted_by IS NOT NULL GROUP BY drafted_by
+"""

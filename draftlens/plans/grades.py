@@ -246,3 +246,91 @@ def grade_quantiles(loaded: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return present.groupBy("team").agg(F.count(F.lit(1)).alias("n"), q.alias("__q")).select(
         "team", "n", F.col("__q")[0].alias("q25"), F.col("__q")[1].alias("q50"), F.col("__q")[2].alias("q75")
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, stating what the grade queries return.
+LOADED_GRADES_SQL = """
+SELECT year, team, site, author, url,
+       replace(text, 'â€™', '''') AS text,
+       CASE WHEN letter IN ('F-','F','F+','D-','D','D+','C-','C','C+','B-','B','B+','A-','A','A+')
+            THEN letter END AS letter,
+       CAST(CASE letter WHEN 'F-' THEN 1 WHEN 'F' THEN 2 WHEN 'F+' THEN 3 WHEN 'D-' THEN 4
+            WHEN 'D' THEN 5 WHEN 'D+' THEN 6 WHEN 'C-' THEN 7 WHEN 'C' THEN 8 WHEN 'C+' THEN 9
+            WHEN 'B-' THEN 10 WHEN 'B' THEN 11 WHEN 'B+' THEN 12 WHEN 'A-' THEN 13 WHEN 'A' THEN 14
+            WHEN 'A+' THEN 15 END AS BIGINT) AS letter_pos,
+       number
+FROM draft_grades
+"""
+
+LETTER_COUNTS_SQL = f"""
+SELECT letter, letter_pos, CAST(count(*) AS BIGINT) AS n
+FROM ({LOADED_GRADES_SQL}) g
+WHERE letter IS NOT NULL
+GROUP BY letter, letter_pos
+"""
+
+GRADE_YEAR_SUMMARY_SQL = f"""
+SELECT year, letter, CAST(count(*) AS BIGINT) AS n, avg(number) AS mean_number
+FROM ({LOADED_GRADES_SQL}) g
+GROUP BY year, letter
+"""
+
+CONSENSUS_SPREAD_SQL = f"""
+SELECT year, team,
+       CAST(count(number) AS BIGINT) AS n_grades,
+       CAST(count(DISTINCT author) AS BIGINT) AS n_authors,
+       min(number) AS min_number, max(number) AS max_number,
+       avg(number) AS mean_number, stddev_samp(number) AS sd_number
+FROM (SELECT DISTINCT * FROM ({LOADED_GRADES_SQL}) g) d
+GROUP BY year, team
+"""
+
+INVALID_GRADE_ROWS_SQL = """
+SELECT * FROM (
+  SELECT g.year, g.team, g.author, g.letter, g.number,
+         (g.letter IS NULL OR g.letter NOT IN
+            ('F-','F','F+','D-','D','D+','C-','C','C+','B-','B','B+','A-','A','A+')) AS bad_letter,
+         (g.number IS NULL OR isnan(g.number)) AS no_number,
+         (g.author IS NULL) AS no_author,
+         (g.team IS NULL OR (g.team NOT IN (SELECT name FROM teams WHERE league = 'PFL')
+                             AND g.team NOT IN ('Old Harbor Ravens', 'Lowfield Titans'))) AS unknown_team
+  FROM draft_grades g) f
+WHERE bad_letter OR no_number OR no_author OR unknown_team
+"""
+
+_HEX_DIGIT_SQL = "coalesce(greatest(strpos('0123456789abcdef', lower(substr(c, {i}, 1))) - 1, 0), 0)"
+_BRIGHTNESS_SQL = " + ".join(
+    f"{16 if i % 2 == 0 else 1} * " + _HEX_DIGIT_SQL.format(i=i) for i in range(2, 8)
+)
+
+TEAM_DISPLAY_COLORS_SQL = f"""
+SELECT name, CAST(coalesce(b, 0) AS BIGINT) AS brightness,
+       CASE WHEN coalesce(b, 0) > 140 THEN "primary" ELSE secondary END AS color
+FROM (SELECT name, "primary", secondary,
+             (SELECT {_BRIGHTNESS_SQL} FROM (SELECT "primary" AS c)) AS b
+      FROM teams WHERE league = 'PFL') t
+"""
+
+TEAM_ORDER_SQL = """
+WITH g AS (
+  SELECT d.team, t.division, d.number
+  FROM draft_grades d LEFT JOIN teams t ON t.league = 'PFL' AND t.name = d.team),
+m AS (SELECT team, median(number) AS med FROM g GROUP BY team),
+p AS (
+  SELECT CASE g.team WHEN 'Old Harbor Ravens' THEN 'Redwater Ravens'
+                     WHEN 'Lowfield Titans' THEN 'Riverton Badgers' ELSE g.team END AS team,
+         g.division, m.med
+  FROM g LEFT JOIN m ON g.team IS NOT DISTINCT FROM m.team),
+f AS (
+  SELECT team, division, med,
+         row_number() OVER (PARTITION BY team ORDER BY division NULLS LAST, med NULLS LAST) AS k
+  FROM p)
+SELECT team, division, med,
+       CAST(row_number() OVER (ORDER BY division NULLS LAST, med NULLS LAST, team NULLS LAST) AS BIGINT)
+         AS position
+FROM f WHERE k = 1
+"""
+
+GRADER_COUNT_BY_YEAR_SQL = """
+SELECT year, CAST(count(DISTINCT author) AS BIGINT) AS n_authors FROM draft_grades GROUP BY year
+"""

@@ -131,3 +131,14 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
             "__kept.page_id", "__kept.kind", "__kept.season", "__kept.url", "__kept.fetched_at", "n_fetches"
         )
     )
+
+
+# Reference SQL (DuckDB) over the raw page table.
+LATEST_FETCHES_SQL = """
+SELECT page_id, kind, season, url, fetched_at, n_fetches FROM (
+  SELECT page_id, kind, season, url, fetched_at,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id) AS k,
+         CAST(count(*) OVER (PARTITION BY url) AS BIGINT) AS n_fetches
+  FROM web_pages WHERE status = 200) p
+WHERE k = 1
+"""

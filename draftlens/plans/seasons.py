@@ -147,3 +147,60 @@ def field_completeness(typed: DataFrame, by: str = "tab") -> DataFrame:
         F.col("filled"),
         (F.col("filled") == F.col("__n")).alias("complete"),
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, stating what the season queries return.
+TYPED_SEASONS_SQL = """
+SELECT nullif(fo_master_id, 'NA') AS fo_master_id, nullif(pbp_id, 'NA') AS pbp_id,
+       nullif(pos2, 'NA') AS pos2, nullif(team, 'NA') AS team, nullif(drafted_by, 'NA') AS drafted_by,
+       CASE WHEN trim(pick) = 'NA' THEN NULL ELSE try_cast(trim(pick) AS BIGINT) END AS pick,
+       CASE WHEN NOT isnan(yr) AND yr = floor(yr) THEN CAST(yr AS BIGINT) END AS yr,
+       CASE WHEN NOT isnan(year) AND year = floor(year) THEN CAST(year AS BIGINT) END AS year,
+       CASE WHEN NOT isnan(av) THEN av END AS av, CASE WHEN NOT isnan(g) THEN g END AS g,
+       CASE WHEN NOT isnan(gs) THEN gs END AS gs, CASE WHEN NOT isnan(pb) THEN pb END AS pb,
+       CASE WHEN NOT isnan(ap1) THEN ap1 END AS ap1,
+       nullif(tab, 'NA') AS tab, updated_at
+FROM player_seasons
+"""
+
+CURRENT_SEASONS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM ({TYPED_SEASONS_SQL}) t),
+l AS (SELECT fo_master_id, year, max(updated_at) AS latest FROM d GROUP BY fo_master_id, year)
+SELECT d.* FROM d JOIN l
+  ON d.fo_master_id IS NOT DISTINCT FROM l.fo_master_id AND d.year IS NOT DISTINCT FROM l.year
+ AND d.updated_at IS NOT DISTINCT FROM l.latest
+"""
+
+LATEST_SEASON_ROWS_SQL = f"""
+SELECT fo_master_id, year, team, av, g, gs, updated_at FROM ({CURRENT_SEASONS_SQL}) c
+"""
+
+CAREER_VALUE_ROWS_SQL = f"""
+WITH r AS (
+  SELECT *, CASE WHEN av IS NOT NULL THEN
+              dense_rank() OVER (PARTITION BY fo_master_id ORDER BY av * year DESC NULLS LAST) END AS av_rank
+  FROM ({CURRENT_SEASONS_SQL}) c WHERE yr BETWEEN 2012 AND 2017),
+w AS (SELECT *, CASE WHEN av_rank BETWEEN 1 AND 21 THEN (21 - av_rank) / 20.0::DOUBLE END AS av_weight FROM r)
+SELECT *, CASE WHEN count(av_weight) OVER p = count(*) OVER p
+               THEN sum(CASE WHEN av_rank BETWEEN 1 AND 21 THEN av * (21 - av_rank) END) OVER p / 20.0::DOUBLE
+          END AS car_av
+FROM w WINDOW p AS (PARTITION BY fo_master_id)
+"""
+
+CAREER_VALUE_SQL = f"""
+SELECT fo_master_id, year, yr, av, CAST(av_rank AS BIGINT) AS av_rank, av_weight, car_av
+FROM ({CAREER_VALUE_ROWS_SQL}) v
+"""
+
+TEAM_CODE_LOOKUP_SQL = f"""
+SELECT c.fo_master_id, c.year, c.team, k.team_name
+FROM ({CURRENT_SEASONS_SQL}) c LEFT JOIN team_codes k ON c.team IS NOT DISTINCT FROM k.team
+"""
+
+PLAYER_CAREER_SUMMARY_SQL = f"""
+SELECT fo_master_id, CAST(count(DISTINCT year) AS BIGINT) AS n_seasons,
+       min(year) AS first_year, max(year) AS last_year,
+       coalesce(sum(av), 0) AS total_av, coalesce(sum(g), 0) AS total_g,
+       CAST(count(DISTINCT team) AS BIGINT) AS n_teams
+FROM ({CURRENT_SEASONS_SQL}) c GROUP BY fo_master_id
+"""

@@ -326,3 +326,123 @@ def team_player_count(raw: DataFrame, lg_config_k: int = 12) -> DataFrame:
     return raw.groupBy("team", "season").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col("player"), lg_config_k)).alias("n_players")
     )
+
+
+# Reference SQL (DuckDB) over the raw snap table, written with windows as the study states the
+# steps, to check the aggregate-and-join plans above.
+_PREPARED_SNAPS_CTE = """
+parsed AS (
+  SELECT season,
+         regexp_replace(regexp_replace(regexp_replace(player, '[0-9][0-9][-]', '', 'g'),
+                                       '[0-9][-]', '', 'g'), '^([^.]*)[.]', '\\1 ') AS player,
+         player AS pbp_name, team, position,
+         CASE WHEN position IN ('DB', 'DL', 'LB') THEN 'def' WHEN position = 'ST' THEN 'st' ELSE 'off' END
+           AS position_type,
+         off_snaps, def_snaps, st_snaps,
+         try_cast(replace(off_snap_pct, '%', '') AS DOUBLE) / 100 AS off_snap_pct,
+         try_cast(replace(def_snap_pct, '%', '') AS DOUBLE) / 100 AS def_snap_pct,
+         try_cast(replace(st_snap_pct, '%', '') AS DOUBLE) / 100 AS st_snap_pct
+  FROM snap_counts),
+prepared AS (
+  SELECT DISTINCT season, player, pbp_name, team, position, position_type, off_snaps, def_snaps, st_snaps,
+         max(off_snap_pct) OVER k AS off_snap_pct, max(def_snap_pct) OVER k AS def_snap_pct,
+         max(st_snap_pct) OVER k AS st_snap_pct
+  FROM parsed WINDOW k AS (PARTITION BY season, player, pbp_name, team, position, position_type))
+"""
+
+_SNAP_TOTALS_CTE = _PREPARED_SNAPS_CTE + """,
+cand AS (
+  SELECT *,
+    CASE WHEN off_snap_pct = max(off_snap_pct) OVER ts THEN
+      CASE WHEN off_snap_pct = 0 THEN max(off_snaps) OVER ts ELSE off_snaps / off_snap_pct END END AS c_off,
+    CASE WHEN def_snap_pct = max(def_snap_pct) OVER ts THEN
+      CASE WHEN def_snap_pct = 0 THEN max(def_snaps) OVER ts ELSE def_snaps / def_snap_pct END END AS c_def,
+    CASE WHEN st_snap_pct = max(st_snap_pct) OVER ts THEN
+      CASE WHEN st_snap_pct = 0 THEN max(st_snaps) OVER ts ELSE st_snaps / st_snap_pct END END AS c_st
+  FROM prepared WINDOW ts AS (PARTITION BY team, season)),
+totals AS (
+  SELECT season, team, player, pbp_name, position, position_type,
+    off_snaps, CASE WHEN off_snap_pct = 0 AND off_snaps <> 0 THEN off_snaps / c_off ELSE off_snap_pct END
+      AS off_snap_pct,
+    def_snaps, CASE WHEN def_snap_pct = 0 AND def_snaps <> 0 THEN def_snaps / c_def ELSE def_snap_pct END
+      AS def_snap_pct,
+    st_snaps, CASE WHEN st_snap_pct = 0 AND st_snaps <> 0 THEN st_snaps / c_st ELSE st_snap_pct END
+      AS st_snap_pct,
+    CAST(round_even(max(c_off) OVER ts, 0) AS DOUBLE) AS snaps_off,
+    CAST(round_even(max(c_def) OVER ts, 0) AS DOUBLE) AS snaps_def,
+    CAST(round_even(max(c_st) OVER ts, 0) AS DOUBLE) AS snaps_st
+  FROM cand WINDOW ts AS (PARTITION BY team, season))
+"""
+
+SNAP_TEAM_TOTALS_SQL = "WITH " + _SNAP_TOTALS_CTE + "SELECT * FROM totals"
+
+_LEAGUE_SUMS = """
+  CAST(coalesce(sum(off_snaps), 0) AS BIGINT) AS off_snaps, CAST(coalesce(sum(def_snaps), 0) AS BIGINT) AS def_snaps,
+  CAST(coalesce(sum(st_snaps), 0) AS BIGINT) AS st_snaps, coalesce(sum(snaps_off), 0) AS snaps_off,
+  coalesce(sum(snaps_def), 0) AS snaps_def, coalesce(sum(snaps_st), 0) AS snaps_st,
+  NULL::DOUBLE AS off_snap_pct, NULL::DOUBLE AS def_snap_pct, NULL::DOUBLE AS st_snap_pct
+"""
+
+_SNAP_SHARES_CTE = _SNAP_TOTALS_CTE + f""",
+stacked AS (
+  SELECT player, pbp_name, position, position_type, season, team, off_snaps, def_snaps, st_snaps,
+         snaps_off, snaps_def, snaps_st, off_snap_pct, def_snap_pct, st_snap_pct FROM totals
+  UNION ALL
+  SELECT player, pbp_name, position, position_type, season, 'NFL' AS team, {_LEAGUE_SUMS}
+  FROM totals GROUP BY player, pbp_name, position, position_type, season
+  UNION ALL
+  SELECT player, pbp_name, position, position_type, 'All' AS season, 'NFL' AS team, {_LEAGUE_SUMS}
+  FROM totals GROUP BY player, pbp_name, position, position_type),
+grouped AS (
+  SELECT *, count(*) OVER k AS n_rows, max(off_snap_pct) OVER k AS m_off, max(def_snap_pct) OVER k AS m_def,
+         max(st_snap_pct) OVER k AS m_st
+  FROM stacked WINDOW k AS (PARTITION BY player, pbp_name, position, position_type, season)),
+shared AS (
+  SELECT player, pbp_name, position, position_type, season, team, off_snaps, def_snaps, st_snaps,
+    CASE WHEN n_rows = 2 THEN m_off ELSE off_snaps / nullif(snaps_off, 0) END AS off_pct,
+    CASE WHEN n_rows = 2 THEN m_def ELSE def_snaps / nullif(snaps_def, 0) END AS def_pct,
+    CASE WHEN n_rows = 2 THEN m_st ELSE st_snaps / nullif(snaps_off, 0) END AS st_pct
+  FROM grouped),
+long AS (
+  SELECT player, pbp_name, position, position_type, season, team, 'off' AS snap_type,
+         CAST(off_snaps AS DOUBLE) AS snaps, off_pct AS pct FROM shared
+  UNION ALL
+  SELECT player, pbp_name, position, position_type, season, team, 'def', CAST(def_snaps AS DOUBLE), def_pct
+  FROM shared
+  UNION ALL
+  SELECT player, pbp_name, position, position_type, season, team, 'st', CAST(st_snaps AS DOUBLE), st_pct
+  FROM shared),
+shares AS (
+  SELECT * FROM (
+    SELECT player, pbp_name, position, position_type, season, team, snap_type,
+           max(CASE WHEN snaps > 0 THEN snaps END) AS snaps, max(CASE WHEN pct > 0 THEN pct END) AS pct
+    FROM long GROUP BY player, pbp_name, position, position_type, season, team, snap_type) s
+  WHERE snaps IS NOT NULL OR pct IS NOT NULL)
+"""
+
+SNAP_SHARES_SQL = "WITH " + _SNAP_SHARES_CTE + "SELECT * FROM shares"
+
+LEAGUE_SNAPS_BY_POSITION_SQL = "WITH " + _SNAP_SHARES_CTE + """
+SELECT season, position, snap_type, CAST(count(DISTINCT pbp_name) AS BIGINT) AS n_players,
+       sum(snaps) AS total_snaps
+FROM shares WHERE team = 'NFL' AND season <> 'All'
+GROUP BY season, position, snap_type
+"""
+
+SNAP_SHARE_LEADERS_SQL = "WITH " + _SNAP_SHARES_CTE + """
+SELECT team, season, snap_type, pbp_name, player, position, snaps, pct FROM (
+  SELECT *, max(snaps) OVER (PARTITION BY team, season, snap_type) AS best
+  FROM shares WHERE team <> 'NFL') s
+WHERE snaps = best
+"""
+
+SNAP_SHARE_CONFLICTS_SQL = """
+SELECT season, player, team, position, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(DISTINCT (off_snap_pct, def_snap_pct, st_snap_pct)) AS BIGINT) AS n_versions
+FROM snap_counts GROUP BY season, player, team, position
+HAVING count(DISTINCT (off_snap_pct, def_snap_pct, st_snap_pct)) >= 2
+"""
+
+TEAM_PLAYER_COUNT_SQL = """
+SELECT team, season, CAST(count(DISTINCT player) AS BIGINT) AS n_players FROM snap_counts GROUP BY team, season
+"""
