@@ -102,6 +102,15 @@ def with_norm(grades: DataFrame, method: str = DEFAULT_NORM_METHOD) -> DataFrame
     return N.apply_method(grades, "number", "norm", method)
 
 
+def normalize_best(loaded: DataFrame, folds: int = 10, repeats: int = 5, seed: int = 0) -> DataFrame:
+    """Grade rows with ``norm``: the candidate transform with the lowest cross-validated normality
+    score, fitted on all grades together, and its name in ``method``."""
+    from draftlens.operators.normalize_cv import best_method, cross_validated_scores
+
+    method = best_method(cross_validated_scores(loaded, "number", folds, repeats, seed))
+    return with_norm(loaded, method).withColumn("method", F.lit(method))
+
+
 def prepare_grades(loaded: DataFrame, teams: DataFrame, method: str = DEFAULT_NORM_METHOD) -> DataFrame:
     """Normalized grades with team attributes and per-team medians, then franchise renames."""
     normed = with_norm(loaded, method)

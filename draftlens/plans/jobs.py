@@ -124,6 +124,11 @@ def run_yeo_johnson_fit(spark: SparkSession, root: str) -> DataFrame:
     return N.yeo_johnson_values(StudyInputs(spark, root).loaded_grades(), "number")
 
 
+def run_normalize_best(spark: SparkSession, root: str) -> DataFrame:
+    best = G.normalize_best(StudyInputs(spark, root).loaded_grades())
+    return best.select("year", "team", "author", "letter", "number", "method", "norm")
+
+
 def run_normality_scores_in_sample(spark: SparkSession, root: str) -> DataFrame:
     return N.in_sample_scores(StudyInputs(spark, root).loaded_grades(), "number")
 
