@@ -18,6 +18,7 @@ from draftlens.plans import model as M
 from draftlens.plans import pages as P
 from draftlens.plans import seasons as S
 from draftlens.plans import snaps as SN
+from draftlens.plans.run import run_study
 from draftlens.plans.study import StudyInputs
 from draftlens.storage import job_output_path, write_table
 
@@ -327,3 +328,18 @@ def run_fitted_vs_actual_trend(spark: SparkSession, root: str) -> DataFrame:
 def run_cohort_extent(spark: SparkSession, root: str) -> DataFrame:
     model = _model(spark, root)
     return M.cohort_extent(model.scores(), M.default_cohorts(model.rows))
+
+
+# Whole study --------------------------------------------------------------------------------------
+
+def run_draft_study_entry(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole study into a new folder; returns the stage manifest."""
+    return run_study(spark, root, job_output_path(spark, "study"))
+
+
+def run_study_resume_after_stop(spark: SparkSession, root: str, stop_after: str = "graded_classes") -> DataFrame:
+    """Run the study up to ``stop_after``, then run it again on the same folder: the second run
+    finds the committed stages, builds only the rest, and returns its manifest."""
+    out = job_output_path(spark, "study")
+    run_study(spark, root, out, until=stop_after)
+    return run_study(spark, root, out)
