@@ -60,6 +60,13 @@ def start_snap_page_stream(
     return _trigger(writer, available_now).start(table)
 
 
+def read_snap_page_table(spark: SparkSession, table: str) -> DataFrame:
+    """The rows the snap page stream has committed, with season read back as text."""
+    counts = {"page_id", "total_snaps", "off_snaps", "def_snaps", "st_snaps"}
+    schema = ", ".join(f"{c} {'bigint' if c in counts else 'string'}" for c in P.SNAP_PAGE_COLUMNS)
+    return spark.read.schema(schema).parquet(table).select(*P.SNAP_PAGE_COLUMNS)
+
+
 # Season versions ----------------------------------------------------------------------------------
 
 def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
