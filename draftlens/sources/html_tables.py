@@ -157,7 +157,8 @@ def _rows_of_pages(nth: int | None, keep: list[str], schema: T.StructType):
                         out["cells"].append(cells)
                         for k, values in zip(keep, kept):
                             out[k].append(values[i])
-            yield pd.DataFrame(out)
+            if out["page_id"]:
+                yield pd.DataFrame(out)
 
     return extract
 
