@@ -1,7 +1,7 @@
 """Shared fixtures: one local Spark session and the folders of the test tables.
 
-``TEST_DATA_DIR`` names the folder that holds ``sf0.001``, ``sf0.01`` and ``sf0.1``; a sibling
-``odd`` folder, when present, holds a small copy with nulls, repeated rows and repeated keys.
+``TEST_DATA_DIR`` names the folder that holds ``sf0.001``, ``sf0.01`` and ``sf0.1``; a
+``odd`` folder beside them, when present, holds a small copy with nulls, repeated rows and repeated keys.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
-ODD_DIR = DATA_ROOT.parent / "odd"
+ODD_DIR = DATA_ROOT / "odd"
 
 
 @pytest.fixture(scope="session")
