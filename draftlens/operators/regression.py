@@ -156,29 +156,37 @@ def _cross_products(df: DataFrame, response: str, design: Design) -> tuple[np.nd
     return xtx, xty, sy_total, syy_total, n_total
 
 
-def _aliased(xtx: np.ndarray, tol: float = ALIAS_TOLERANCE) -> list[bool]:
-    """Mark, in column order, each column whose scaled residual on earlier kept columns vanishes."""
+def _sweep_inverse(xtx: np.ndarray, tol: float = ALIAS_TOLERANCE) -> tuple[list[bool], np.ndarray]:
+    """Sweep the columns of X'X in order, skipping each column whose scaled residual on the earlier
+    kept columns vanishes (an aliased term).
+
+    Returns the aliased flags and the inverse of X'X over the kept columns (zero rows and columns
+    for aliased ones). The sweep uses only element-wise array operations, so it does not depend
+    on a multi-threaded BLAS in the driver process; its cost is p^3 for p model terms, whatever
+    the number of rows.
+    """
+    p = xtx.shape[0]
     d = np.sqrt(np.clip(np.diag(xtx), 0.0, None))
-    p = len(d)
-    kept: list[int] = []
-    out = [False] * p
     safe = np.where(d > 0, d, 1.0)
-    s = xtx / np.outer(safe, safe)
-    for j in range(p):
-        if d[j] == 0:
-            out[j] = True
+    a = xtx / (safe[:, None] * safe[None, :])
+    aliased = [False] * p
+    for k in range(p):
+        pivot = a[k, k]
+        if d[k] == 0 or pivot <= tol:
+            aliased[k] = True
             continue
-        if kept:
-            skk = s[np.ix_(kept, kept)]
-            skj = s[kept, j]
-            resid = s[j, j] - skj @ np.linalg.solve(skk, skj)
-        else:
-            resid = s[j, j]
-        if resid <= tol:
-            out[j] = True
-        else:
-            kept.append(j)
-    return out
+        col = a[:, k].copy()
+        row = a[k, :].copy()
+        a = a - (col[:, None] * row[None, :]) / pivot
+        a[k, :] = row / pivot
+        a[:, k] = col / pivot
+        a[k, k] = -1.0 / pivot
+    kept = np.array([not f for f in aliased])
+    inv = np.zeros((p, p))
+    if kept.any():
+        idx = np.flatnonzero(kept)
+        inv[np.ix_(idx, idx)] = -a[np.ix_(idx, idx)] / (safe[idx][:, None] * safe[idx][None, :])
+    return aliased, inv
 
 
 @dataclass
@@ -328,17 +336,12 @@ def fit_ols(df: DataFrame, response: str, terms: list[Term], persist: bool = Tru
     try:
         design = Design(terms, factor_levels(rows, terms))
         xtx, xty, sy, syy, n = _cross_products(rows, response, design)
-        aliased = _aliased(xtx)
+        aliased, inv = _sweep_inverse(xtx)
         kept = [k for k in range(design.p) if not aliased[k]]
         coef: list[float | None] = [None] * design.p
-        inv = np.zeros((design.p, design.p))
-        if kept:
-            sub = xtx[np.ix_(kept, kept)]
-            sub_inv = np.linalg.inv(sub)
-            beta = sub_inv @ xty[kept]
-            for pos, k in enumerate(kept):
-                coef[k] = float(beta[pos])
-            inv[np.ix_(kept, kept)] = sub_inv
+        beta = (inv * xty[None, :]).sum(axis=1)
+        for k in kept:
+            coef[k] = float(beta[k])
         fit = OlsFit(response, design, coef, inv, n, len(kept), 0.0, 0.0)
         mean = sy / n if n else 0.0
         resid = F.col(response) - fit.fitted_column()

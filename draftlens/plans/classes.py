@@ -22,6 +22,7 @@ from draftlens.operators.ranking import key_ranks, percent_rank_column
 from draftlens.plans.grades import CONSENSUS_GRADER
 from draftlens.plans.seasons import career_value, team_names
 from draftlens.plans.snaps import ALL_SEASONS, LEAGUE_TEAM, unit_of_position
+from draftlens.storage import ensure_checkpoint_dir
 
 ENRICHED_COLUMNS = [
     "fo_master_id", "year", "yr", "drafted_by", "team", "team_name", "pos2", "pick",
@@ -114,7 +115,10 @@ def graded_classes(classes: DataFrame, consensus: DataFrame, capital: DataFrame)
     )
     paired = left_join_null_safe(classes, grades, CLASS_KEY, how="inner").where(F.col("number").isNotNull())
     with_capital = left_join_null_safe(paired, capital, CLASS_KEY)
-    rated = with_capital.withColumn(
+    # Three table-wide ranks read these rows again; checkpointing them once keeps the classes and
+    # grades upstream from being recomputed for each rank.
+    ensure_checkpoint_dir(with_capital.sparkSession)
+    rated = with_capital.checkpoint(eager=True).withColumn(
         "av_per_year_pick",
         F.try_divide(F.try_divide(F.col("av"), F.col("n_year").cast("double")), F.col("n_picks").cast("double")),
     )
