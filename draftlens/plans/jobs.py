@@ -130,6 +130,12 @@ def run_normalize_best(spark: SparkSession, root: str) -> DataFrame:
     return best.select("year", "team", "author", "letter", "number", "method", "norm")
 
 
+def run_normality_scores_cross_validated(spark: SparkSession, root: str) -> DataFrame:
+    from draftlens.operators.normalize_cv import cross_validated_scores
+
+    return cross_validated_scores(StudyInputs(spark, root).loaded_grades(), "number")
+
+
 def run_normality_scores_in_sample(spark: SparkSession, root: str) -> DataFrame:
     return N.in_sample_scores(StudyInputs(spark, root).loaded_grades(), "number")
 
