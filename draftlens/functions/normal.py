@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Coefficients of AS 241 (Wichura 1988), in the published order: numerator then denominator of
@@ -62,6 +62,38 @@ def normal_quantile(p: Column) -> Column:
     )
 
 
+def with_normal_quantile(df: DataFrame, p: Column, out: str) -> DataFrame:
+    """Add ``out``, the standard normal quantile of ``p``, computed in staged projections.
+
+    ``p``, its distance from one half and the tail variable are columns of their own, so the
+    polynomials refer to them instead of copying the whole input expression into every term. The
+    expression tree (and the generated code) stays small, and ``p`` is evaluated once per row.
+    """
+    staged = df.withColumn("__nq_p", p).withColumns(
+        {
+            "__nq_q": F.col("__nq_p") - F.lit(0.5),
+            "__nq_r": F.sqrt(-F.log(F.least(F.col("__nq_p"), F.lit(1.0) - F.col("__nq_p")))),
+        }
+    ).withColumns(
+        {
+            "__nq_rc": F.lit(0.180625) - F.col("__nq_q") * F.col("__nq_q"),
+            "__nq_rm": F.col("__nq_r") - F.lit(1.6),
+            "__nq_rf": F.col("__nq_r") - F.lit(5.0),
+        }
+    )
+    p_col, q, r = F.col("__nq_p"), F.col("__nq_q"), F.col("__nq_r")
+    rc, rm, rf = F.col("__nq_rc"), F.col("__nq_rm"), F.col("__nq_rf")
+    central = q * _poly(_A, rc) / _poly(_B, rc)
+    tail = F.when(r <= F.lit(5.0), _poly(_C, rm) / _poly(_D, rm)).otherwise(_poly(_E, rf) / _poly(_F, rf))
+    signed_tail = F.when(q < F.lit(0.0), -tail).otherwise(tail)
+    z = (
+        F.when((p_col <= F.lit(0.0)) | (p_col >= F.lit(1.0)), F.lit(None).cast("double"))
+        .when(F.abs(q) <= F.lit(0.425), central)
+        .otherwise(signed_tail)
+    )
+    return staged.withColumn(out, z).drop("__nq_p", "__nq_q", "__nq_r", "__nq_rc", "__nq_rm", "__nq_rf")
+
+
 def normal_density(x: Column, mean: Column | float = 0.0, sd: Column | float = 1.0) -> Column:
     mean_c = mean if isinstance(mean, Column) else F.lit(float(mean))
     sd_c = sd if isinstance(sd, Column) else F.lit(float(sd))

@@ -21,7 +21,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.functions.normal import normal_quantile
+from draftlens.functions.normal import with_normal_quantile
 from draftlens.operators.ranking import average_rank_table
 
 FIXED_METHODS = ["identity", "log_x", "sqrt_x", "exp_x", "arcsinh_x"]
@@ -224,7 +224,7 @@ def order_quantile_table(df: DataFrame, value: str) -> DataFrame:
     (average rank - 0.5) / n. Ranks come from the distributed rank helper."""
     ranks = average_rank_table(finite_values(df, value), value)
     p = (F.col("avg_rank") - F.lit(0.5)) / F.col("group_rows")
-    return ranks.select(value, "n_rows", "avg_rank", normal_quantile(p).alias("z"))
+    return with_normal_quantile(ranks.select(value, "n_rows", "avg_rank", "group_rows"), p, "z").drop("group_rows")
 
 
 def n_classes(n: int) -> int:

@@ -22,7 +22,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from draftlens.functions.normal import normal_quantile
+from draftlens.functions.normal import with_normal_quantile
 from draftlens.operators import normalize as N
 
 KEYS = ["r", "f"]
@@ -198,9 +198,9 @@ def _order_quantile_held_out(cv: DataFrame) -> DataFrame:
     )
     n = F.sum("train_c").over(by_fold)
     avg_rank = before + (F.col("train_c") + F.lit(1)) / F.lit(2.0)
-    scored = cv.select(
-        *KEYS, "v", "train_c", "test_c",
-        F.when(F.col("train_c") > 0, normal_quantile((avg_rank - F.lit(0.5)) / n)).alias("z"),
+    ranked = cv.select(*KEYS, "v", "train_c", "test_c", ((avg_rank - F.lit(0.5)) / n).alias("__p"))
+    scored = with_normal_quantile(ranked, F.col("__p"), "__z").select(
+        *KEYS, "v", "train_c", "test_c", F.when(F.col("train_c") > 0, F.col("__z")).alias("z")
     )
     point = F.when(F.col("z").isNotNull(), F.struct(F.col("v").alias("x"), F.col("z").alias("y")))
     lower = F.last(point, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
