@@ -96,6 +96,23 @@ def class_outcomes(enriched: DataFrame) -> DataFrame:
     ).select(*CLASS_COLUMNS)
 
 
+def class_outcomes_once_per_player(enriched: DataFrame) -> DataFrame:
+    """``class_outcomes`` with each player's career value counted once instead of once per season row.
+
+    Career value repeats on every season row of a player (and on rows repeated by snap matches), so
+    the per-season sum grows with career length. Here it is first reduced to one value per (class,
+    player), then summed per class; both steps aggregate partially before their shuffle, so a
+    franchise that drafts many players is no hot spot.
+    """
+    per_player = enriched.groupBy(*CLASS_KEY, "fo_master_id").agg(F.max("car_av").alias("car_av"))
+    once = per_player.groupBy(*CLASS_KEY).agg(sum_or_zero("car_av").alias("car_av_once"))
+    outcomes = class_outcomes(enriched)
+    joined = left_join_null_safe(outcomes, once, CLASS_KEY)
+    return joined.select(
+        *[F.coalesce(F.col("car_av_once"), F.lit(0.0)).alias("car_av") if c == "car_av" else F.col(c) for c in CLASS_COLUMNS]
+    )
+
+
 def class_draft_capital(enriched: DataFrame) -> DataFrame:
     """Per class: summed chart value and summed pick numbers of its distinct picks."""
     picks = enriched.select(*CLASS_KEY, "pick", "fs_draft_value").distinct()

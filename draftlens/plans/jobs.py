@@ -257,6 +257,10 @@ def run_class_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return _write(C.class_outcomes(_enriched(spark, root)), "classes")
 
 
+def run_class_outcomes_once_per_player(spark: SparkSession, root: str) -> DataFrame:
+    return _write(C.class_outcomes_once_per_player(_enriched(spark, root)), "classes_once_per_player")
+
+
 def run_class_draft_capital(spark: SparkSession, root: str) -> DataFrame:
     return C.class_draft_capital(_enriched(spark, root))
 
