@@ -26,6 +26,7 @@ from draftlens.storage import stage_table
 # Stages in run order; each names the table it writes.
 STAGES = [
     "seasons_current",
+    "snap_totals",
     "snaps",
     "value_chart",
     "seasons_enriched",
@@ -62,7 +63,8 @@ def run_study(spark: SparkSession, root: str, out: str, until: str | None = None
 
     builders: dict[str, tuple[Callable[[], DataFrame], tuple[str, ...]]] = {
         "seasons_current": (lambda: S.current_seasons(inputs.typed_seasons()), ("year",)),
-        "snaps": (lambda: SN.usage_shares(SN.team_totals(SN.prepared_snaps(inputs.snap_counts))), ("season",)),
+        "snap_totals": (lambda: SN.team_totals(SN.prepared_snaps(inputs.snap_counts)), ("season",)),
+        "snaps": (lambda: SN.usage_shares(tables["snap_totals"]), ("season",)),
         "value_chart": (lambda: P.value_chart(inputs.web_pages), ()),
         "seasons_enriched": (
             lambda: C.enrich_seasons(

@@ -7,7 +7,7 @@ single definition of every step serves both.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +19,14 @@ from draftlens.plans import seasons as S
 from draftlens.plans import snaps as SN
 from draftlens.plans.model import model_rows
 from draftlens.sources.tables import read_table
+from draftlens.storage import job_output_path, write_table
 
 
 @dataclass
 class StudyInputs:
     spark: SparkSession
     root: str
+    _snap_totals: DataFrame | None = field(default=None, init=False, repr=False)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -65,7 +67,16 @@ class StudyInputs:
         return SN.prepared_snaps(self.snap_counts)
 
     def snap_totals(self) -> DataFrame:
-        return SN.team_totals(self.prepared_snaps())
+        """Team totals, written once per instance and read back.
+
+        The roll-up reads the totals twice (grouping sets and detail rows), and the totals read the
+        prepared snaps twice (team statistics joined back); reading a written table instead keeps
+        the raw snap table to the scans of one job.
+        """
+        if self._snap_totals is None:
+            totals = SN.team_totals(self.prepared_snaps())
+            self._snap_totals = write_table(totals, job_output_path(self.spark, "snap_totals"), ("season",))
+        return self._snap_totals
 
     def snap_shares(self) -> DataFrame:
         return SN.usage_shares(self.snap_totals())
