@@ -63,7 +63,7 @@ def run_study(spark: SparkSession, root: str, out: str, until: str | None = None
 
     builders: dict[str, tuple[Callable[[], DataFrame], tuple[str, ...]]] = {
         "seasons_current": (lambda: S.current_seasons(inputs.typed_seasons()), ("year",)),
-        "snap_totals": (lambda: SN.team_totals(SN.prepared_snaps(inputs.snap_counts)), ("season",)),
+        "snap_totals": (lambda: SN.team_totals(SN.prepared_snaps(inputs.snap_counts)), ()),
         "snaps": (lambda: SN.usage_shares(tables["snap_totals"]), ("season",)),
         "value_chart": (lambda: P.value_chart(inputs.web_pages), ()),
         "seasons_enriched": (

@@ -75,7 +75,7 @@ class StudyInputs:
         """
         if self._snap_totals is None:
             totals = SN.team_totals(self.prepared_snaps())
-            self._snap_totals = write_table(totals, job_output_path(self.spark, "snap_totals"), ("season",))
+            self._snap_totals = write_table(totals, job_output_path(self.spark, "snap_totals"))
         return self._snap_totals
 
     def snap_shares(self) -> DataFrame:
