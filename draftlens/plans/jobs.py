@@ -301,6 +301,10 @@ def run_grader_predictive_power(spark: SparkSession, root: str) -> DataFrame:
     return M.grader_predictive_power(_graded(spark, root))
 
 
+def run_grader_calibration_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return M.grader_calibration_by_year(_graded(spark, root))
+
+
 # Model --------------------------------------------------------------------------------------------
 
 def _model(spark: SparkSession, root: str) -> M.OutcomeModel:

@@ -218,24 +218,54 @@ def cohort_extent(scores: DataFrame, cohorts: dict[str, list[tuple[str, int]]])
     )
 
 
-def grader_predictive_power(graded: DataFrame, min_rows: int = PREDICTIVE_MIN_ROWS) -> DataFrame:
-    """Graders ranked by the rank correlation of their grades with later value per pick."""
-    rows = graded.where(F.col("number").isNotNull() & F.col("av_per_year_pick").isNotNull() & not_consensus())
-    sizes = rows.groupBy("author").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_rows)
-    used = left_join_null_safe(rows.select("author", "number", "av_per_year_pick"), sizes, ["author"], how="left_semi")
-    r_num = average_rank_table(used, "number", by=["author"]).select("author", "number", F.col("avg_rank").alias("r_x"))
-    r_val = average_rank_table(used, "av_per_year_pick", by=["author"]).select(
-        "author", "av_per_year_pick", F.col("avg_rank").alias("r_y")
+def _graded_rows(graded: DataFrame) -> DataFrame:
+    """Graded class rows with a number and a value per pick, consensus rows left out."""
+    return graded.where(F.col("number").isNotNull() & F.col("av_per_year_pick").isNotNull() & not_consensus())
+
+
+def _rank_correlations(rows: DataFrame, by: list[str], min_rows: int) -> DataFrame:
+    """Per group with at least ``min_rows`` rows: ``n``, the Pearson correlation of number with
+    value per pick, and ``spearman``, the correlation of their average ranks within the group.
+
+    Ranks come from the distributed rank helper, so a grader with very many rows is no single task.
+    """
+    sizes = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_rows)
+    used = left_join_null_safe(rows.select(*by, "number", "av_per_year_pick"), sizes, by, how="left_semi")
+    r_num = average_rank_table(used, "number", by=by).select(*by, "number", F.col("avg_rank").alias("r_x"))
+    r_val = average_rank_table(used, "av_per_year_pick", by=by).select(
+        *by, "av_per_year_pick", F.col("avg_rank").alias("r_y")
     )
-    ranked = left_join_null_safe(left_join_null_safe(used, r_num, ["author", "number"]), r_val, ["author", "av_per_year_pick"])
-    per_author = ranked.groupBy("author").agg(
+    ranked = left_join_null_safe(left_join_null_safe(used, r_num, [*by, "number"]), r_val, [*by, "av_per_year_pick"])
+    return ranked.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.corr("number", "av_per_year_pick").alias("pearson"),
         F.corr("r_x", "r_y").alias("spearman"),
     )
+
+
+def grader_predictive_power(graded: DataFrame, min_rows: int = PREDICTIVE_MIN_ROWS) -> DataFrame:
+    """Graders ranked by the rank correlation of their grades with later value per pick."""
+    per_author = _rank_correlations(_graded_rows(graded), ["author"], min_rows)
     order = key_ranks(per_author, ["spearman", "author"], [True, False]).select(
         "spearman", "author", (F.col("rows_before") + F.lit(1)).alias("rank")
     )
     return left_join_null_safe(per_author, order, ["spearman", "author"]).select(
         "author", "n", "pearson", "spearman", "rank"
     )
+
+
+def grader_calibration_by_year(graded: DataFrame, min_rows: int = PREDICTIVE_MIN_ROWS) -> DataFrame:
+    """Per grader and draft year: how well that year's grades track later value per pick.
+
+    Columns: ``author``, ``yr``, ``n``, ``pearson``, ``spearman`` (as in ``grader_predictive_power``,
+    within the year), ``prior_yr`` and ``spearman_change``, the change from the grader's previous
+    scored year, so that a rising series shows a grader who improved. Years with fewer than
+    ``min_rows`` rows are left out. The year-over-year window holds one grader's scored years only.
+    """
+    per_year = _rank_correlations(_graded_rows(graded), ["author", "yr"], min_rows)
+    previous = Window.partitionBy("author").orderBy("yr")
+    return per_year.select(
+        "author", "yr", "n", "pearson", "spearman",
+        F.lag("yr").over(previous).alias("prior_yr"),
+        (F.col("spearman") - F.lag("spearman").over(previous)).alias("spearman_change"),
+    )
