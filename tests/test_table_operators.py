@@ -189,3 +189,16 @@ def test_page_files_scan_feeds_table_extraction(spark, tmp_path):
         "season", cell("player").alias("player"), cell("snaps").alias("snaps")
     )
     assert rows_of(rows) == [("2016", "0-A.Name", "1,00"), ("2016", "1-A.Name", "1,01"), ("2016", "2-A.Name", "1,02")]
+
+
+def test_hot_key_keeps_every_row(spark):
+    # One team holds a third of the rows; results must stay whole, ties included.
+    rows = [("hot", i % 50, f"p{i}") for i in range(3000)] + [(f"t{i % 40}", i % 7, f"q{i}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "team string, snaps int, player string").repartition(8)
+    tops = TB.top_with_ties(df, ["team"], "snaps")
+    assert tops.where(F.col("team") == "hot").count() == 60
+    assert tops.where(F.col("team") != "hot").count() == sum(
+        1 for t, s, _ in rows if t != "hot" and s == max(x for u, x, _ in rows if u == t)
+    )
+    levels = TB.levels_by_value(df, "team", "snaps")
+    assert levels.count() == 41 and levels.select(F.max("level")).first()[0] == 41
