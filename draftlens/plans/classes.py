@@ -197,7 +197,7 @@ def team_draft_ranking(classes: DataFrame) -> DataFrame:
     )
 
 
-def _class_outcomes_sql() -> str:
+def _enriched_sql(final: str) -> str:
     from draftlens.plans.seasons import CAREER_VALUE_ROWS_SQL
     from draftlens.plans.snaps import _SNAP_SHARES_CTE
 
@@ -214,6 +214,10 @@ enriched AS (
    AND cv.pos2 IS NOT DISTINCT FROM nfl.position
    AND (CASE WHEN cv.pos2 IN ('DB', 'DL', 'LB') THEN 'def' WHEN cv.pos2 = 'ST' THEN 'st' ELSE 'off' END)
        = nfl.snap_type)
+""" + final
+
+
+_CLASS_AGGREGATE_SQL = """
 SELECT drafted_by, yr, CAST(count(DISTINCT year) AS BIGINT) AS n_year,
        CAST(count(DISTINCT fo_master_id) AS BIGINT) AS n_picks,
        coalesce(sum(g), 0) AS n_games, coalesce(sum(gs), 0) AS n_starts, coalesce(sum(av), 0) AS av,
@@ -222,9 +226,20 @@ SELECT drafted_by, yr, CAST(count(DISTINCT year) AS BIGINT) AS n_year,
 FROM enriched GROUP BY drafted_by, yr
 """
 
-
 # Reference SQL (DuckDB): class outcomes from the raw season and snap tables.
-CLASS_OUTCOMES_SQL = _class_outcomes_sql()
+CLASS_OUTCOMES_SQL = _enriched_sql(_CLASS_AGGREGATE_SQL)
+
+# Reference SQL (DuckDB): the same, with each player's career value counted once per class.
+CLASS_OUTCOMES_ONCE_PER_PLAYER_SQL = _enriched_sql(f"""
+, outcomes AS ({_CLASS_AGGREGATE_SQL}),
+per_player AS (SELECT drafted_by, yr, fo_master_id, max(car_av) AS car_av
+               FROM enriched GROUP BY drafted_by, yr, fo_master_id),
+once AS (SELECT drafted_by, yr, coalesce(sum(car_av), 0) AS car_av FROM per_player GROUP BY drafted_by, yr)
+SELECT o.drafted_by, o.yr, o.n_year, o.n_picks, o.n_games, o.n_starts, o.av,
+       coalesce(once.car_av, 0) AS car_av, o.snaps, o.pb, o.ap1
+FROM outcomes o LEFT JOIN once
+  ON o.drafted_by IS NOT DISTINCT FROM once.drafted_by AND o.yr IS NOT DISTINCT FROM once.yr
+""")
 
 TEAM_DRAFT_RANKING_SQL = f"""
 SELECT drafted_by, CAST(count(*) AS BIGINT) AS n_classes, sum(av) AS total_av,

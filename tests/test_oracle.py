@@ -36,6 +36,7 @@ CASES = {
     "snap_share_conflicts": (jobs.run_snap_share_conflicts, SN.SNAP_SHARE_CONFLICTS_SQL),
     "dedupe_fetched_pages": (jobs.run_dedupe_fetched_pages, P.LATEST_FETCHES_SQL),
     "class_outcomes": (jobs.run_class_outcomes, C.CLASS_OUTCOMES_SQL),
+    "class_outcomes_once_per_player": (jobs.run_class_outcomes_once_per_player, C.CLASS_OUTCOMES_ONCE_PER_PLAYER_SQL),
     "team_draft_ranking": (jobs.run_team_draft_ranking, C.TEAM_DRAFT_RANKING_SQL),
 }
 
