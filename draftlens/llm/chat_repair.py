@@ -54,7 +54,7 @@ _STEPS = {(a, b): _step(a, b) for a in range(4) for b in (_SYSTEM, _USER, _ASSIS
 
 
 def _cost(role: int, before: int, after: int) -> float:
-    label = 0 if role == after else RELABEL_COST if role else UNKNOWN_COST
+    label = 0 if role == after else RELABEL_COST if role else UNKNOWN_COST + (after == _SYSTEM)
     return _STEPS[before, after][0] + label
 
 

@@ -162,7 +162,7 @@ def fit_quality_model(
     known = sample.select(F.col(id_column).cast("string").alias("_id"), "label", *_inputs(docs, text_column, metadata))
     rows = known.mapInArrow(extract, "id string, label int, features binary, values binary").collect()
     rows.sort(key=lambda r: (r.id, r.features))
-    texts = [(np.frombuffer(r.features, "<i4").astype(np.int64), np.frombuffer(r.values, "<f4").astype(float)) for r in rows]
+    texts = [(np.frombuffer(r.features, "<i4"), np.frombuffer(r.values, "<f4")) for r in rows]
     size = (1 << WORD_BITS) + BINS * (_STATISTICS + len(metadata))
     return FactorisationMachine.fit(texts, np.array([r.label for r in rows], float), size)
 

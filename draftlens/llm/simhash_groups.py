@@ -130,15 +130,19 @@ def _compare_cells(max_bits: int):
     return compare
 
 
+def _cell_keys(cell: Column, radius: int) -> Column:
+    """The even key of a fingerprint's own cell and the odd keys of the cells that it probes."""
+    steps = F.lit([0, *[2 * step + 1 for step in _offsets(radius)]]).cast("array<bigint>")
+    return F.transform(steps, lambda step: cell * 2 + step)
+
+
 def links(distinct: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a``-``b`` that connect all of the distinct ``fingerprint`` values within ``max_bits`` of each other."""
     upper = _segment_counts(F.shiftrightunsigned("fingerprint", 32)) + _BIAS
     lower = _segment_counts(F.col("fingerprint").bitwiseAND(0xFFFFFFFF)) + _BIAS + (1 << 40)
-    rows = []
-    for cell, radius in ((upper, max_bits // 2), (lower, max_bits - max_bits // 2 - 1)):
-        if radius >= 0:
-            rows += [cell * 2, *[(cell + step) * 2 + 1 for step in _offsets(radius)]]
-    placed = distinct.select(F.explode(F.array(*rows)).alias("key"), "fingerprint")
+    halves = ((upper, max_bits // 2), (lower, max_bits - max_bits // 2 - 1))
+    rows = [_cell_keys(cell, radius) for cell, radius in halves if radius >= 0]
+    placed = distinct.select(F.explode(F.concat(*rows)).alias("key"), "fingerprint")
     by_cell = placed.repartition(F.shiftright("key", 1)).sortWithinPartitions("key")
     return by_cell.mapInArrow(_compare_cells(max_bits), "a bigint, b bigint")
 
@@ -149,8 +153,8 @@ def near_duplicate_groups(
     """The group of every document: all that are linked, directly or through others.
 
     Two documents are linked if their fingerprints differ in at most ``max_bits`` bits (at most 8).
-    Returns one row per input row: ``doc_id``, ``fingerprint``, ``text_hash`` and ``component_id``, the
-    smallest id in the group. Null and empty texts have fingerprint 0 and are linked like any other;
+    Returns one row per input row: ``doc_id``, ``fingerprint``, ``text_hash``, ``component_id``, the
+    smallest id in the group, and ``root``, the group's smallest fingerprint. Null and empty texts have fingerprint 0 and are linked like any other;
     rows without an id take part, but give no ``component_id``.
     """
     if not 0 <= max_bits <= 8:
@@ -163,8 +167,8 @@ def near_duplicate_groups(
         "root", F.coalesce("b", "fingerprint")
     )
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    group_of = rooted.select("fingerprint", "root").join(groups, "root").select("fingerprint", "component_id")
-    return marked.join(group_of, "fingerprint").select("doc_id", "fingerprint", "text_hash", "component_id")
+    group_of = rooted.select("fingerprint", "root").join(groups, "root")
+    return marked.join(group_of, "fingerprint").select("doc_id", "fingerprint", "text_hash", "component_id", "root")
 
 
 def one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **limits: int) -> DataFrame:
@@ -173,9 +177,8 @@ def one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     Among rows with that id the text with the smallest hash stays, and of equal rows one.
     """
     groups = near_duplicate_groups(docs, id_column, text_column, **limits)
-    group = F.coalesce(F.col("component_id"), F.col("fingerprint"))
     rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
-    chosen = groups.groupBy(group, F.col("component_id").isNull()).agg(F.min(rank).alias("kept"))
+    chosen = groups.groupBy("root").agg(F.min(rank).alias("kept"))
     keys = chosen.select(F.col("kept.doc_id").alias("__id"), F.col("kept.text_hash").alias("__hash"))
     hashed = docs.withColumn("__text_hash", F.xxhash64(F.col(text_column).cast("string")))
     same = F.col(id_column).cast("bigint").eqNullSafe(F.col("__id")) & (F.col("__text_hash") == F.col("__hash"))
