@@ -58,12 +58,13 @@ def kernel_density(
     """Gaussian kernel density at ``points`` grid points from ``lo`` to ``hi``.
 
     ``counts`` holds ``v`` (a value), ``c`` (its count), ``h`` (bandwidth) and ``n`` (values in
-    the group) plus the ``by`` columns. Returns ``by``, ``point``, ``x``, ``density``.
+    the group) plus the ``by`` columns. Returns ``by``, ``point``, ``x``, ``density``. Where the
+    bandwidth is 0, as for constant values, the density is null.
     """
     by = by or []
     grid = counts.select(*by, "v", "c", "h", "n", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
     x = _grid_x(F.lit(lo), F.lit(hi), F.col("point"), points)
-    z = (x - F.col("v")) / F.col("h")
+    z = F.try_divide(x - F.col("v"), F.col("h"))
     kernel = F.col("c") * F.exp(F.lit(-0.5) * z * z) / F.lit(_SQRT_2PI)
     summed = grid.groupBy(*by, "point").agg(
         F.sum(kernel).alias("__k"), F.first("h").alias("bandwidth"), F.first("n").alias("__n")
@@ -72,7 +73,7 @@ def kernel_density(
         *by,
         F.col("point").cast("bigint").alias("point"),
         x.alias("x"),
-        (F.col("__k") / (F.col("__n") * F.col("bandwidth"))).alias("density"),
+        F.try_divide(F.col("__k"), F.col("__n") * F.col("bandwidth")).alias("density"),
         "bandwidth",
     )
 

@@ -275,4 +275,6 @@ def cross_validated_scores(
 
 
 def best_method(scores: DataFrame) -> str:
-    return scores.orderBy("rank").first()["method"]
+    """The best scored method; the first candidate if the values were too few to score any."""
+    best = scores.orderBy("rank").first()
+    return best["method"] if best else METHOD_ORDER[0]

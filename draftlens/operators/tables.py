@@ -3,7 +3,7 @@ top rows with ties, cohort flags, labelled summaries and text labels.
 
 The study's jobs use the same rules inline; these functions give them a name so that other tables
 can be treated alike. Every function returns a lazy DataFrame or Column, except where noted: the
-checks that need a count (``select_complete``, ``lookup_map``) run one aggregate whose result is a
+checks that need a count (``select_complete``) run one aggregate whose result is a
 single row.
 """
 
@@ -20,7 +20,6 @@ from draftlens.operators.joins import broadcast_checked, left_join_null_safe
 from draftlens.operators.ranking import row_numbers
 
 # Distinct keys above which a lookup is refused as a map column (it would be copied to every task).
-MAX_LOOKUP_ENTRIES = 100_000
 
 
 # Column selection --------------------------------------------------------------------------------
@@ -249,24 +248,6 @@ def flag_cohorts(
     return left_join_null_safe(df, broadcast_checked(table), list(keys), how="inner" if keep_only else "left")
 
 
-def lookup_map(df: DataFrame, key: str, value: str, max_entries: int = MAX_LOOKUP_ENTRIES) -> DataFrame:
-    """One row holding a map from each distinct ``key`` to its ``value``, for use as a lookup.
-
-    Refuses a lookup above ``max_entries`` keys (join instead) and a key with two values.
-    """
-    pairs = df.where(F.col(key).isNotNull()).select(key, value).distinct()
-    check = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).agg(
-        F.count(F.lit(1)).alias("keys"), F.max("__n").alias("most")
-    ).first()
-    if check["keys"] > max_entries:
-        raise ValueError(f"{check['keys']} keys are too many for a lookup map; join instead")
-    if (check["most"] or 0) > 1:
-        raise ValueError(f"a key of {key} has two values")
-    return pairs.agg(
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct(key, value)))).alias("lookup")
-    )
-
-
 def weight_schedule(spark, ranks: int = 21, start: float = 1.0, end: float = 0.0):
     """Ranks 1..``ranks`` with weights falling evenly from ``start`` to ``end``."""
     step = (start - end) / (ranks - 1)

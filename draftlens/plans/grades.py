@@ -242,9 +242,12 @@ def grader_bias(consensus: DataFrame) -> DataFrame:
 
 
 def grader_count_by_year(raw: DataFrame, lg_config_k: int = 12) -> DataFrame:
-    """Estimated distinct graders per draft year from mergeable HLL sketches (exact when small)."""
+    """Estimated distinct graders per draft year from mergeable HLL sketches (exact when small).
+
+    Sketches ignore empty text, so every name gets a prefix.
+    """
     return raw.groupBy("year").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("author"), lg_config_k)).alias("n_authors")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "author"), lg_config_k)).alias("n_authors")
     )
 
 

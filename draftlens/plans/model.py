@@ -260,12 +260,16 @@ def grader_calibration_by_year(graded: DataFrame, min_rows: int = PREDICTIVE_MIN
     Columns: ``author``, ``yr``, ``n``, ``pearson``, ``spearman`` (as in ``grader_predictive_power``,
     within the year), ``prior_yr`` and ``spearman_change``, the change from the grader's previous
     scored year, so that a rising series shows a grader who improved. Years with fewer than
-    ``min_rows`` rows are left out. The year-over-year window holds one grader's scored years only.
+    ``min_rows`` rows are not scored: they have ``n`` and nulls. The year-over-year window holds one
+    grader's scored years only.
     """
-    per_year = _rank_correlations(_graded_rows(graded), ["author", "yr"], min_rows)
+    rows = _graded_rows(graded)
+    per_year = _rank_correlations(rows, ["author", "yr"], min_rows)
+    small = rows.groupBy("author", "yr").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") < min_rows)
     previous = Window.partitionBy("author").orderBy("yr")
-    return per_year.select(
+    scored = per_year.select(
         "author", "yr", "n", "pearson", "spearman",
         F.lag("yr").over(previous).alias("prior_yr"),
         (F.col("spearman") - F.lag("spearman").over(previous)).alias("spearman_change"),
     )
+    return scored.unionByName(small, allowMissingColumns=True)

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from draftlens.functions.text import clean_names, nan_to_null, null_if_text, parse_int_text, whole_number
-from draftlens.operators.aggregates import count_distinct_with_null, sum_or_zero
+from draftlens.operators.aggregates import sum_or_zero
 from draftlens.operators.joins import left_join_null_safe
 
+# The columns that the study's later steps use; typed rows keep all others after them.
 TYPED_COLUMNS = [
     "fo_master_id", "pbp_id", "pos2", "team", "drafted_by", "pick", "yr", "year",
     "av", "g", "gs", "pb", "ap1", "tab", "updated_at",
@@ -55,21 +56,21 @@ def typed_seasons(tabs: Sequence[DataFrame]) -> DataFrame:
             **{m: nan_to_null(F.col(m).cast("double")) for m in MEASURES},
         }
     )
-    return df.select(*TYPED_COLUMNS)
+    return df.select(*TYPED_COLUMNS, *[c for c in df.columns if c not in TYPED_COLUMNS])
 
 
 def current_seasons(typed: DataFrame) -> DataFrame:
-    """Newest version of each player season: exact repeats once, then the rows with the latest
-    ``updated_at`` per (fo_master_id, year); several distinct rows tied at the latest all stay.
+    """Newest version of each player season: the rows with the latest ``updated_at`` per
+    (fo_master_id, year), exact repeats once. Rows tied at the latest all stay if they differ in any
+    column, so repeats are judged before anything is projected away.
 
     Missing keys form their own groups. Running it on its own output changes nothing. The latest
     time is an aggregate joined back rather than a window, so a key with very many versions is
     split across tasks by the join's skew handling instead of landing in one task.
     """
-    distinct = typed.distinct()
-    latest = distinct.groupBy(*SEASON_KEY).agg(F.max("updated_at").alias("__latest"))
-    joined = left_join_null_safe(distinct, latest, SEASON_KEY, how="inner")
-    return joined.where(F.col("updated_at").eqNullSafe(F.col("__latest"))).drop("__latest")
+    latest = typed.groupBy(*SEASON_KEY).agg(F.max("updated_at").alias("__latest"))
+    joined = left_join_null_safe(typed, latest, SEASON_KEY, how="inner")
+    return joined.where(F.col("updated_at").eqNullSafe(F.col("__latest"))).drop("__latest").distinct()
 
 
 def merge_current(current: DataFrame, arriving: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def team_names(current: DataFrame, team_codes: DataFrame) -> DataFrame:
 def player_career_summary(current: DataFrame) -> DataFrame:
     """Per player over all current seasons: seasons, first and last season, value, games, teams."""
     return current.groupBy("fo_master_id").agg(
-        count_distinct_with_null("year").alias("n_seasons"),
+        F.count_distinct("year").alias("n_seasons"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
         sum_or_zero("av").alias("total_av"),
@@ -151,15 +152,17 @@ def field_completeness(typed: DataFrame, by: str = "tab") -> DataFrame:
 
 # Reference SQL (DuckDB) over the raw tables, stating what the season queries return.
 TYPED_SEASONS_SQL = """
-SELECT nullif(fo_master_id, 'NA') AS fo_master_id, nullif(pbp_id, 'NA') AS pbp_id,
-       nullif(pos2, 'NA') AS pos2, nullif(team, 'NA') AS team, nullif(drafted_by, 'NA') AS drafted_by,
-       CASE WHEN trim(pick) = 'NA' THEN NULL ELSE try_cast(trim(pick) AS BIGINT) END AS pick,
-       CASE WHEN NOT isnan(yr) AND yr = floor(yr) THEN CAST(yr AS BIGINT) END AS yr,
-       CASE WHEN NOT isnan(year) AND year = floor(year) THEN CAST(year AS BIGINT) END AS year,
-       CASE WHEN NOT isnan(av) THEN av END AS av, CASE WHEN NOT isnan(g) THEN g END AS g,
-       CASE WHEN NOT isnan(gs) THEN gs END AS gs, CASE WHEN NOT isnan(pb) THEN pb END AS pb,
-       CASE WHEN NOT isnan(ap1) THEN ap1 END AS ap1,
-       nullif(tab, 'NA') AS tab, updated_at
+SELECT * REPLACE (
+  nullif(fo_master_id, 'NA') AS fo_master_id, nullif(pbp_id, 'NA') AS pbp_id, nullif(player, 'NA') AS player,
+  nullif(pos, 'NA') AS pos, nullif(pos2, 'NA') AS pos2, nullif(team, 'NA') AS team,
+  nullif(drafted_by, 'NA') AS drafted_by, nullif(college, 'NA') AS college, nullif(height, 'NA') AS height,
+  nullif(notes, 'NA') AS notes, nullif(tab, 'NA') AS tab,
+  CASE WHEN trim(pick) = 'NA' THEN NULL ELSE try_cast(trim(pick) AS BIGINT) END AS pick,
+  CASE WHEN NOT isnan(yr) AND yr = floor(yr) THEN CAST(yr AS BIGINT) END AS yr,
+  CASE WHEN NOT isnan(year) AND year = floor(year) THEN CAST(year AS BIGINT) END AS year,
+  CASE WHEN NOT isnan(av) THEN av END AS av, CASE WHEN NOT isnan(g) THEN g END AS g,
+  CASE WHEN NOT isnan(gs) THEN gs END AS gs, CASE WHEN NOT isnan(pb) THEN pb END AS pb,
+  CASE WHEN NOT isnan(ap1) THEN ap1 END AS ap1)
 FROM player_seasons
 """
 

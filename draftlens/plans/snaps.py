@@ -281,10 +281,16 @@ def league_by_position(shares: DataFrame) -> DataFrame:
 
 
 def traded_players(shares: DataFrame) -> DataFrame:
-    """Player-seasons with rows from two or more teams, with each team's count per unit."""
+    """Player-seasons with rows from two or more teams in one unit, with each team's count per unit.
+
+    ``n_teams`` counts the player-season's teams over all units.
+    """
     teams = shares.where((F.col("team") != F.lit(LEAGUE_TEAM)) & (F.col("season") != F.lit(ALL_SEASONS)))
     key = ["pbp_name", "player", "position", "position_type", "season"]
-    n_teams = teams.groupBy(*key).agg(F.count_distinct("team").alias("n_teams")).where(F.col("n_teams") >= 2)
+    by_unit = teams.groupBy(*key, "snap_type").agg(F.count_distinct("team").alias("n"))
+    traded = by_unit.where(F.col("n") >= 2).select(*key).distinct()
+    counts = teams.groupBy(*key).agg(F.count_distinct("team").alias("n_teams"))
+    n_teams = left_join_null_safe(counts, traded, key, how="left_semi")
     joined = left_join_null_safe(teams, n_teams, key, how="inner")
     return joined.select(
         "pbp_name", "player", "position", "season", "team", "snap_type", "snaps", "pct", "n_teams"
@@ -322,9 +328,10 @@ def team_player_count(raw: DataFrame, lg_config_k: int = 12) -> DataFrame:
 
     The sketch keeps exact coupons for small groups, so counts of a few hundred are exact; larger
     groups have a relative standard error near 1.04 / sqrt(2 ** lg_config_k) (1.6% by default).
+    Sketches ignore empty text, so every name gets a prefix.
     """
     return raw.groupBy("team", "season").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("player"), lg_config_k)).alias("n_players")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "player"), lg_config_k)).alias("n_players")
     )
 
 

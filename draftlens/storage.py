@@ -104,7 +104,16 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file appear at ``path`` as a whole or not at all; an existing one is an error."""
+    unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
+    _write_text(spark, unfinished, text)
+    fs, source = _hadoop_fs(spark, unfinished)
+    if path_exists(spark, path) or not fs.rename(source, _hadoop_fs(spark, path)[1]):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
     fs, hpath = _hadoop_fs(spark, path)
     stream = fs.open(hpath)
     try:
@@ -134,7 +143,7 @@ def stage_table(
     """
     done = committed_attempt(spark, stage_dir)
     if done is not None:
-        schema = StructType.fromJson(json.loads(_read_text(spark, done + ".schema.json")))
+        schema = StructType.fromJson(json.loads(read_text(spark, done + ".schema.json")))
         return spark.read.schema(schema).parquet(done).select(*schema.fieldNames()), False
     df = build()
     attempt = f"{stage_dir}/{new_attempt_name()}"

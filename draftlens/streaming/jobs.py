@@ -7,8 +7,8 @@ the checkpoint folder, so a stopped query restarted with the same folders resume
 * snap pages append parsed rows through the file sink, whose commit log makes each micro-batch
   visible exactly once;
 * season versions are merged into the current table inside ``foreachBatch``, rewriting only the
-  season partitions a batch touches; a replayed batch merges to the same result, so a restart
-  cannot double rows;
+  seasons a batch touches; one commit record per batch publishes them, so a crash or a replayed
+  batch can neither lose nor double rows;
 * consensus grades keep, in the stream's state store, one count per (class, grade value). That
   state is bounded by classes times the grade scale, whatever the number of grade rows, and each
   batch rewrites the small consensus table from the full counts, so late rows always count.
@@ -16,16 +16,20 @@ the checkpoint folder, so a stopped query restarted with the same folders resume
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from draftlens.functions.grades import band_letter, rename_franchise
 from draftlens.operators.joins import left_join_null_safe
 from draftlens.plans import pages as P
 from draftlens.plans import seasons as S
 from draftlens.sources.tables import SCHEMAS
-from draftlens.storage import ensure_checkpoint_dir, path_exists
+from draftlens.storage import list_children, new_attempt_name, publish_text, read_text
 
 SNAP_STREAM_COLUMNS = ["page_id", "season", "player", "team", "off_snaps", "def_snaps", "st_snaps"]
 CONSENSUS_STREAM_COLUMNS = ["year", "team", "number", "letter"]
@@ -69,38 +73,46 @@ def read_snap_page_table(spark: SparkSession, table: str) -> DataFrame:
 
 # Season versions ----------------------------------------------------------------------------------
 
-def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Replace the partitions of ``path`` that ``df`` holds rows for, leaving the others.
+def _last_commit(spark: SparkSession, table: str) -> dict | None:
+    """The newest commit record of a season table: its number, batch, schema and folder per season."""
+    names = [n for n in list_children(spark, f"{table}/commits") if n.endswith(".json")]
+    return json.loads(read_text(spark, f"{table}/commits/{names[-1]}")) if names else None
 
-    ``df`` is checkpointed first, so its lineage no longer reads the partitions being replaced.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    settled = df.checkpoint(eager=True)
-    (
-        settled.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+
+def _read_seasons(spark: SparkSession, commit: dict, seasons: Iterable[str]) -> DataFrame:
+    schema = StructType.fromJson(commit["schema"])
+    folders = sorted(commit["seasons"][s] for s in seasons)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def merge_season_batch(batch: DataFrame, table: str) -> None:
+def merge_season_batch(batch: DataFrame, table: str, batch_id: int | None = None) -> None:
     """Merge one batch of exported season rows into the current table at ``table``.
 
-    Only the seasons present in the batch are read and rewritten. The newest ``updated_at`` wins
-    per (fo_master_id, year), exact repeats are kept once and an older version changes nothing.
+    Only the seasons present in the batch are read, merged and written, each to a new folder. One
+    commit record then names the folder of every season, so readers see the table before or after
+    the batch, and a crash in between leaves the old table whole. A batch that was committed before
+    is skipped when it is replayed. Folders of earlier versions stay until they are cleaned up.
     """
     spark = batch.sparkSession
-    arriving = S.typed_seasons([batch]).distinct()
-    if path_exists(spark, table):
-        touched = arriving.select("year").distinct()
-        schema = arriving.schema
-        current = spark.read.schema(schema).parquet(table).select(*arriving.columns)
-        current = current.join(F.broadcast(touched), current["year"].eqNullSafe(touched["year"]), "left_semi")
-        merged = S.current_seasons(current.unionByName(arriving))
-    else:
-        merged = S.current_seasons(arriving)
-    _overwrite_partitions(merged, table, "year")
+    last = _last_commit(spark, table)
+    if last and batch_id is not None and last["batch"] is not None and last["batch"] >= batch_id:
+        return
+    season = F.coalesce(F.col("year").cast("string"), F.lit("none"))
+    arriving = S.typed_seasons([batch])
+    touched = [r.season for r in arriving.select(season.alias("season")).distinct().collect()]
+    known = last["seasons"] if last else {}
+    if last:
+        arriving = arriving.unionByName(_read_seasons(spark, last, [s for s in touched if s in known]))
+    version = f"{table}/versions/{new_attempt_name()}"
+    S.current_seasons(arriving).withColumn("season", season).write.partitionBy("season").parquet(version)
+    number = last["number"] + 1 if last else 0
+    commit = {
+        "number": number,
+        "batch": batch_id,
+        "schema": arriving.schema.jsonValue(),
+        "seasons": {**known, **{s: f"{version}/season={s}" for s in touched}},
+    }
+    publish_text(spark, f"{table}/commits/{number:012d}.json", json.dumps(commit))
 
 
 def start_season_version_stream(
@@ -109,13 +121,17 @@ def start_season_version_stream(
     """Keep the current player-season table at ``table`` up to date as exports arrive."""
     writer = (
         seasons.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _batch_id: merge_season_batch(batch, table))
+        .foreachBatch(lambda batch, batch_id: merge_season_batch(batch, table, batch_id))
     )
     return _trigger(writer, available_now).start()
 
 
 def read_current_seasons(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*S.TYPED_COLUMNS)
+    """The season table as of its last committed batch."""
+    commit = _last_commit(spark, table)
+    if commit is None:
+        raise FileNotFoundError(f"no committed season table at {table}")
+    return _read_seasons(spark, commit, commit["seasons"])
 
 
 # Consensus grades ---------------------------------------------------------------------------------

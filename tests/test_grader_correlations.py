@@ -30,7 +30,8 @@ def test_built_example(spark):
     rows.append(("g", 2012.0, None, 3.0))  # a missing grade is left out
     df = spark.createDataFrame(rows, "author string, yr double, number double, av_per_year_pick double")
     out = {r.yr: r for r in M.grader_calibration_by_year(df).collect()}
-    assert sorted(out) == [2012.0, 2013.0]  # 2014 has fewer than five rows
+    assert sorted(out) == [2012.0, 2013.0, 2014.0]
+    assert out[2014.0].n == 2 and out[2014.0].spearman is None  # too few rows to be scored
     assert out[2012.0].n == 5 and out[2012.0].spearman == pytest.approx(1.0)
     assert out[2013.0].spearman == pytest.approx(-1.0)
     assert out[2012.0].prior_yr is None and out[2013.0].prior_yr == 2012.0
@@ -45,10 +46,12 @@ def test_matches_brute_force(spark, folder):
     pdf = pdf[pdf["number"].notna() & pdf["av_per_year_pick"].notna() & (pdf["author"] != "Median")]
     expected = {}
     for (author, yr), g in pdf.groupby(["author", "yr"], dropna=False):
+        key = (None if author != author else author, yr)
         if len(g) < 5:
+            expected[key] = (len(g), None, None)
             continue
         x, y = g["number"].astype(float), g["av_per_year_pick"].astype(float)
-        expected[(None if author != author else author, yr)] = (
+        expected[key] = (
             len(g), x.corr(y), x.rank(method="average").corr(y.rank(method="average"))
         )
     assert expected

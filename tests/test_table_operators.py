@@ -139,16 +139,6 @@ def test_flag_cohorts(spark):
     assert kept.count() == 1
 
 
-def test_lookup_map_and_its_checks(spark):
-    pairs = spark.createDataFrame([("a", 1), ("b", 2), ("a", 1), (None, 3)], "k string, v int")
-    lookup = TB.lookup_map(pairs, "k", "v").first().lookup
-    assert lookup == {"a": 1, "b": 2}
-    with pytest.raises(ValueError):
-        TB.lookup_map(pairs.unionByName(spark.createDataFrame([("a", 9)], "k string, v int")), "k", "v")
-    with pytest.raises(ValueError):
-        TB.lookup_map(pairs, "k", "v", max_entries=1)
-
-
 def test_weight_schedule(spark):
     w = TB.weight_schedule(spark).orderBy("rank").collect()
     assert len(w) == 21
