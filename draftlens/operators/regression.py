@@ -2,29 +2,42 @@
 
 The model is described by an ordered list of terms: the intercept, numeric columns, and factors
 (one indicator per level other than the baseline, levels in code-point order among those present).
-One aggregation, grouped by the factor levels, yields every entry of X'X and X'y: counts, sums and
-cross-products of the numeric columns per level combination. The driver therefore holds only about
-p^2 numbers whatever the row count. Columns that are linear combinations of earlier ones are found
-in term order on the scaled cross-product matrix and reported as aliased (null), as a pivoting QR
-would; the rest are solved with NumPy. A second pass computes residual and total sums of squares,
-and scoring is a projection with the coefficients and the inverse cross-product matrix as
-literals.
+The last term is a factor whose levels may grow with the data, called the group; the terms before it
+make the small design, whose other factors have few levels.
+
+Group indicators never overlap, so they are eliminated with per-group sums: one table with a row per
+group holds the number of rows and the sums of the small design's columns and of the response. The
+driver only sees cross-products of the small design, whatever the number of rows or groups. Group
+effects, leverages and coefficients are computed from that table on Spark.
+
+Columns that are linear combinations of earlier ones are reported as aliased (null), as a QR with
+columns in term order would. A second pass computes residual and total sums of squares.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark import StorageLevel
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.functions.normal import f_upper_p, t_quantile, t_two_sided_p
+from draftlens.storage import ensure_checkpoint_dir
+
+# Send this package's code to the Python workers with each task, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules["draftlens"])
 
 ALIAS_TOLERANCE = 1e-10
 INTERCEPT = "intercept"
+COEFFICIENT_SCHEMA = (
+    "term string, estimate double, std_error double, t_value double, p_value double, "
+    "conf_low double, conf_high double"
+)
 
 
 @dataclass(frozen=True)
@@ -55,6 +68,13 @@ def complete_rows(df: DataFrame, response: str, terms: list[Term]) -> DataFrame:
     return df.where(cond)
 
 
+def require_baselines(df: DataFrame, terms: list[Term]) -> None:
+    """Raise an error if the baseline level of a factor is absent."""
+    for t in terms:
+        if t.kind == "factor" and df.where(F.col(t.column) == F.lit(t.baseline)).isEmpty():
+            raise ValueError(f"baseline {t.baseline!r} of {t.column} is absent")
+
+
 def factor_levels(df: DataFrame, terms: list[Term]) -> dict[str, list[str]]:
     """Non-baseline levels of each factor, in code-point order; the baseline must be present."""
     factors = [t for t in terms if t.kind == "factor"]
@@ -156,45 +176,103 @@ def _cross_products(df: DataFrame, response: str, design: Design) -> tuple[np.nd
     return xtx, xty, sy_total, syy_total, n_total
 
 
-def _sweep_inverse(xtx: np.ndarray, tol: float = ALIAS_TOLERANCE) -> tuple[list[bool], np.ndarray]:
-    """Sweep the columns of X'X in order, skipping each column whose scaled residual on the earlier
-    kept columns vanishes (an aliased term).
+def _sweep(xtx: np.ndarray, norms: np.ndarray, tol: float = ALIAS_TOLERANCE) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """Sweep the columns of a cross-product matrix in order, skipping each column whose residual on
+    the earlier kept ones vanishes against its norm.
 
-    Returns the aliased flags and the inverse of X'X over the kept columns (zero rows and columns
-    for aliased ones). The sweep uses only element-wise array operations, so it does not depend
-    on a multi-threaded BLAS in the driver process; its cost is p^3 for p model terms, whatever
-    the number of rows.
+    Returns the kept columns, the inverse over them (zero elsewhere), and one row per skipped column
+    with the linear combination of columns that vanishes. The sweep uses only element-wise array
+    operations, so it does not depend on a multi-threaded BLAS in the driver process.
     """
     p = xtx.shape[0]
-    d = np.sqrt(np.clip(np.diag(xtx), 0.0, None))
-    safe = np.where(d > 0, d, 1.0)
+    safe = np.where(norms > 0, norms, 1.0)
     a = xtx / (safe[:, None] * safe[None, :])
-    aliased = [False] * p
+    kept, skipped = [], []
     for k in range(p):
         pivot = a[k, k]
-        if d[k] == 0 or pivot <= tol:
-            aliased[k] = True
+        if norms[k] == 0 or pivot <= tol:
+            skipped.append(k)
             continue
+        kept.append(k)
         col = a[:, k].copy()
         row = a[k, :].copy()
         a = a - (col[:, None] * row[None, :]) / pivot
         a[k, :] = row / pivot
         a[:, k] = col / pivot
         a[k, k] = -1.0 / pivot
-    kept = np.array([not f for f in aliased])
     inv = np.zeros((p, p))
-    if kept.any():
-        idx = np.flatnonzero(kept)
-        inv[np.ix_(idx, idx)] = -a[np.ix_(idx, idx)] / (safe[idx][:, None] * safe[idx][None, :])
-    return aliased, inv
+    inv[np.ix_(kept, kept)] = -a[np.ix_(kept, kept)] / (safe[kept][:, None] * safe[kept][None, :])
+    relations = np.zeros((len(skipped), p))
+    for i, k in enumerate(skipped):
+        relations[i, kept] = -a[kept, k] / safe[kept]
+        relations[i, k] = 1.0 / safe[k]
+    return kept, inv, relations
+
+
+def _dot(values: Column, weights: Column) -> Column:
+    """Sum of products of two arrays of equal length."""
+    return F.aggregate(F.zip_with(values, weights, lambda v, w: v * w), F.lit(0.0), lambda acc, x: acc + x)
+
+
+def _group_sums(df: DataFrame, response: str, design: Design, group: Term) -> DataFrame:
+    """Per level of the group other than the baseline: its rows ``n``, the sums ``z`` of the small
+    design's columns, and the sum ``y`` of the response. Hot levels are summed before the shuffle."""
+    sums = [None] * design.p
+    for (column, level), k in design.index.items():
+        if column == INTERCEPT:
+            value = F.lit(1.0)
+        elif level is None:
+            value = F.col(column).cast("double")
+        else:
+            value = F.when(F.col(column) == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0))
+        sums[k] = F.sum(value)
+    rows = df.where(F.col(group.column) != F.lit(group.baseline))
+    return rows.groupBy(F.col(group.column).alias("level")).agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.array(*sums).alias("z"), F.sum(F.col(response).cast("double")).alias("y")
+    )
+
+
+def _explained_by_groups(groups: DataFrame, p: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part of the small design's cross-products (with itself, with the response) that group
+    means explain: the sums over groups of z z' / n and z y / n."""
+    entries = groups.select("n", F.concat("z", F.array("y")).alias("s"))
+    left = entries.select("n", "s", F.posexplode("s").alias("i", "a")).where(F.col("a") != 0.0)
+    pairs = left.select("n", "i", "a", F.posexplode("s").alias("j", "b")).where(F.col("b") != 0.0)
+    out = np.zeros((p + 1, p + 1))
+    for r in pairs.groupBy("i", "j").agg(F.sum(F.col("a") * F.col("b") / F.col("n")).alias("v")).collect():
+        out[r["i"], r["j"]] = r["v"]
+    return out[:p, :p], out[:p, p]
+
+
+def _aliased_groups(groups: DataFrame, relations: np.ndarray, tol: float = 1e-7) -> list:
+    """The groups whose indicators are combinations of earlier columns, one per relation.
+
+    Each relation combines small-design columns into one that is constant within every group, so it
+    ties group indicators together; the last indicator with a part in it is the aliased one. It is
+    then removed from the remaining relations. There are at most as many relations as small-design
+    columns.
+    """
+    relations = relations.copy()
+    found = []
+    for i in range(len(relations)):
+        part = _dot(F.col("z"), F.lit(relations[i].tolist())) / F.col("n")
+        largest = groups.agg(F.max(F.abs(part))).first()[0]
+        last = groups.where(F.abs(part) > F.lit(tol * largest)).orderBy(F.col("level").desc()).first()
+        found.append(last)
+        parts = (relations * np.array(last["z"])[None, :]).sum(axis=1)
+        for j in range(i + 1, len(relations)):
+            relations[j] -= relations[i] * parts[j] / parts[i]
+    return found
 
 
 @dataclass
 class OlsFit:
     response: str
-    design: Design
+    design: Design  # the small design: every term but the group
+    group: Term
     coef: list[float | None]
-    xtx_inv: np.ndarray  # p x p, zero rows and columns for aliased terms
+    xtx_inv: np.ndarray  # the small design's block of (X'X)^-1, zero for aliased terms
+    effects: DataFrame  # per group: estimate and variance factor (null if aliased), leverage parts
     n: int
     rank: int
     rss: float
@@ -217,7 +295,7 @@ class OlsFit:
             return F.lit(0.0)
         return F.coalesce(F.try_element_at(F.create_map(*pairs), F.col(factor)), F.lit(0.0))
 
-    def fitted_column(self) -> Column:
+    def _small_fitted(self) -> Column:
         d = self.design
         expr = F.lit(self._coef_or_zero(d.index[(INTERCEPT, None)]) if d.has_intercept else 0.0)
         for num in d.numeric:
@@ -227,54 +305,64 @@ class OlsFit:
             expr = expr + self._level_map(f, values)
         return expr
 
-    def leverage_column(self) -> Column:
-        """x' (X'X)^-1 x for the row, from the numeric quadratic form and per-level lookups."""
-        d, m = self.design, self.xtx_inv
-        base = ([(d.index[(INTERCEPT, None)], F.lit(1.0))] if d.has_intercept else []) + [
-            (d.index[(num, None)], F.col(num)) for num in d.numeric
-        ]
-        expr = F.lit(0.0)
-        for a, xa in base:
-            for b, xb in base:
-                if m[a, b] != 0.0:
-                    expr = expr + F.lit(float(m[a, b])) * xa * xb
-        for f in d.factors:
-            lv_idx = {lv: d.index[(f, lv)] for lv in d.levels[f]}
-            expr = expr + self._level_map(f, {lv: m[k, k] for lv, k in lv_idx.items()})
-            for a, xa in base:
-                expr = expr + F.lit(2.0) * xa * self._level_map(f, {lv: m[a, k] for lv, k in lv_idx.items()})
-        factors = d.factors
-        for i, f in enumerate(factors):
-            for g in factors[i + 1:]:
-                pairs = []
-                for lv_f in d.levels[f]:
-                    for lv_g in d.levels[g]:
-                        v = m[d.index[(f, lv_f)], d.index[(g, lv_g)]]
-                        if v != 0.0:
-                            pairs += [F.lit(f"{lv_f}\u0000{lv_g}"), F.lit(float(2.0 * v))]
-                if pairs:
-                    key = F.concat_ws("\u0000", F.col(f), F.col(g))
-                    expr = expr + F.coalesce(F.try_element_at(F.create_map(*pairs), key), F.lit(0.0))
-        return expr
+    def _row_values(self) -> Column:
+        """The row's small-design columns as an array."""
+        values = [F.lit(1.0)] * self.design.p
+        for (column, level), k in self.design.index.items():
+            if column != INTERCEPT:
+                values[k] = F.col(column).cast("double") if level is None else (F.col(column) == F.lit(level)).cast("double")
+        return F.array(*values)
+
+    def with_fitted(self, df: DataFrame, leverage: bool = False) -> DataFrame:
+        """Add ``fitted`` and, if asked, the leverage ``hat``. The join with the group effects leaves
+        its strategy to Spark, which splits hot groups."""
+        effects = self.effects.select(
+            F.col("level").alias("__level"), F.col("estimate").alias("__effect"),
+            F.col("cross").alias("__cross"), F.col("variance").alias("__variance"),
+        )
+        joined = df.join(effects, F.col(self.group.column) == F.col("__level"), "left")
+        added = {"fitted": self._small_fitted() + F.coalesce(F.col("__effect"), F.lit(0.0))}
+        if leverage:
+            # With z the row's small-design values, V their block of the inverse and m its group's
+            # means: z'Vz for the baseline and aliased groups, else 1/n + (z - m)'V(z - m).
+            inverse = F.lit(self.xtx_inv.tolist())
+            own = _dot(F.col("__z"), F.transform(inverse, lambda row: _dot(row, F.col("__z"))))
+            shared = F.col("__variance") - F.lit(2.0) * _dot(F.col("__z"), F.col("__cross"))
+            joined = joined.withColumn("__z", self._row_values())
+            added["hat"] = own + F.coalesce(shared, F.lit(0.0))
+        return joined.withColumns(added).drop("__level", "__effect", "__cross", "__variance", "__z")
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
+        """One row per term: estimate, standard error, t and p value, and 95% interval."""
         df_res = self.df_residual
-        s2 = self.rss / df_res if df_res > 0 else None
-        tq = t_quantile(0.975, df_res) if df_res > 0 else None
-        rows = []
-        for k, name in enumerate(self.design.names):
-            est = self.coef[k]
-            if est is None or s2 is None:
-                rows.append((name, est, None, None, None, None, None))
-                continue
-            se = math.sqrt(max(s2 * self.xtx_inv[k, k], 0.0))
-            t = est / se if se > 0 else None
-            p = t_two_sided_p(t, df_res) if t is not None else None
-            rows.append((name, est, se, t, p, est - tq * se, est + tq * se))
-        return spark.createDataFrame(
-            rows,
-            "term string, estimate double, std_error double, t_value double, p_value double, "
-            "conf_low double, conf_high double",
+        small = spark.createDataFrame(
+            [(name, self.coef[k], float(self.xtx_inv[k, k])) for k, name in enumerate(self.design.names)],
+            "term string, estimate double, variance double",
+        )
+        grouped = self.effects.select(
+            F.concat(F.lit(self.group.column), F.col("level")).alias("term"), "estimate", "variance"
+        )
+        terms = small.unionByName(grouped)
+        if df_res <= 0:
+            return terms.select("term", "estimate", *[F.lit(None).cast("double").alias(c) for c in (
+                "std_error", "t_value", "p_value", "conf_low", "conf_high")])
+        tq = t_quantile(0.975, df_res)
+
+        @F.pandas_udf("double")
+        def p_value(t: pd.Series) -> pd.Series:
+            return t.map(lambda v: None if pd.isna(v) else t_two_sided_p(v, df_res)).astype("float64")
+
+        estimate, error = F.col("estimate"), F.col("std_error")
+        return (
+            terms.withColumn(
+                "std_error",
+                F.when(estimate.isNotNull(), F.sqrt(F.greatest(F.lit(self.rss / df_res) * F.col("variance"), F.lit(0.0)))),
+            )
+            .withColumn("t_value", F.when(error > 0, estimate / error))
+            .select(
+                "term", "estimate", "std_error", "t_value", p_value("t_value").alias("p_value"),
+                (estimate - F.lit(tq) * error).alias("conf_low"), (estimate + F.lit(tq) * error).alias("conf_high"),
+            )
         )
 
     def summary(self, spark: SparkSession) -> DataFrame:
@@ -303,7 +391,7 @@ class OlsFit:
         """Per row: fitted, resid, hat, sigma_loo, cooksd, std_resid; rows keep their own columns."""
         rank, rss, df_res = self.rank, self.rss, self.df_residual
         s = self.sigma
-        scored = df.withColumns({"fitted": self.fitted_column(), "hat": self.leverage_column()})
+        scored = self.with_fitted(df, leverage=True)
         scored = scored.withColumn("resid", F.col(self.response) - F.col("fitted"))
         usable = F.col("hat") < F.lit(1.0 - 1e-10)
         one_minus = F.lit(1.0) - F.col("hat")
@@ -328,41 +416,74 @@ class OlsFit:
         )
 
 
-def fit_ols(df: DataFrame, response: str, terms: list[Term], persist: bool = True) -> OlsFit:
-    """Fit ``response`` on ``terms`` over the complete rows of ``df``."""
+def fit_ols(df: DataFrame, response: str, terms: list[Term]) -> OlsFit:
+    """Fit ``response`` on ``terms`` over the complete rows of ``df``; the last term is the group.
+
+    Rows are read four times, so pass a written table rather than a long computation.
+    """
+    *small, group = terms
+    if group.kind != "factor":
+        raise ValueError("the last term must be a factor")
     rows = complete_rows(df, response, terms)
-    if persist:
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        design = Design(terms, factor_levels(rows, terms))
-        xtx, xty, sy, syy, n = _cross_products(rows, response, design)
-        aliased, inv = _sweep_inverse(xtx)
-        kept = [k for k in range(design.p) if not aliased[k]]
-        coef: list[float | None] = [None] * design.p
-        beta = (inv * xty[None, :]).sum(axis=1)
-        for k in kept:
-            coef[k] = float(beta[k])
-        fit = OlsFit(response, design, coef, inv, n, len(kept), 0.0, 0.0)
-        mean = sy / n if n else 0.0
-        resid = F.col(response) - fit.fitted_column()
-        sums = rows.agg(
-            F.sum(resid * resid).alias("rss"),
-            F.sum(F.pow(F.col(response) - F.lit(mean), 2)).alias("tss"),
-        ).first()
-        fit.rss = float(sums["rss"] or 0.0)
-        fit.tss = float(sums["tss"] or 0.0) if design.has_intercept else float(syy)
-        return fit
-    finally:
-        if persist:
-            rows.unpersist()
-
-
-def design_long(df: DataFrame, design: Design, id_cols: list[str]) -> DataFrame:
+    require_baselines(rows, [group])
+    design = Design(small, factor_levels(rows, small))
+    ensure_checkpoint_dir(df.sparkSession)
+    groups = _group_sums(rows, response, design, group).checkpoint()
+
+    xtx, xty, sy, syy, n = _cross_products(rows, response, design)
+    norms = np.sqrt(np.clip(np.diag(xtx), 0.0, None))
+    kept, _, _ = _sweep(xtx, norms)
+    used = np.zeros(design.p)
+    used[kept] = 1.0
+    mask = used[:, None] * used[None, :]
+
+    # Without what the groups explain, columns that are constant within groups vanish too. Giving the
+    # aliased groups' part back makes the matrix regular again.
+    by_groups, y_by_groups = _explained_by_groups(groups, design.p)
+    _, _, relations = _sweep((xtx - by_groups) * mask, norms * used)
+    tied = relations[[bool(np.any(r[kept] != 0.0)) for r in relations]]
+    aliased = _aliased_groups(groups, tied)
+    for g in aliased:
+        z = np.array(g["z"])
+        by_groups = by_groups - z[:, None] * z[None, :] / g["n"]
+        y_by_groups = y_by_groups - z * g["y"] / g["n"]
+    # The aliased columns are known by now, so nothing but zero columns is skipped here.
+    _, inv, _ = _sweep((xtx - by_groups) * mask, norms * used, tol=0.0)
+    beta = (inv * (xty - y_by_groups)[None, :]).sum(axis=1)
+    coef = [float(beta[k]) if used[k] else None for k in range(design.p)]
+
+    means = F.transform("z", lambda v: v / F.col("n"))
+    own = ~F.col("level").isin([g["level"] for g in aliased])
+    effects = (
+        groups.withColumn("m", means)
+        .withColumn("cross", F.transform(F.lit(inv.tolist()), lambda row: _dot(row, F.col("m"))))
+        .select(
+            "level",
+            F.when(own, F.col("y") / F.col("n") - _dot(F.col("m"), F.lit(beta.tolist()))).alias("estimate"),
+            F.when(own, F.col("cross")).alias("cross"),
+            F.when(own, F.lit(1.0) / F.col("n") + _dot(F.col("m"), F.col("cross"))).alias("variance"),
+        )
+        .checkpoint()
+    )
+    rank = len(kept) + groups.count() - len(aliased)
+    fit = OlsFit(response, design, group, coef, inv, effects, n, rank, 0.0, 0.0)
+    mean = sy / n if n else 0.0
+    resid = F.col(response) - F.col("fitted")
+    sums = fit.with_fitted(rows).agg(
+        F.sum(resid * resid).alias("rss"),
+        F.sum(F.pow(F.col(response) - F.lit(mean), 2)).alias("tss"),
+    ).first()
+    fit.rss = float(sums["rss"] or 0.0)
+    fit.tss = float(sums["tss"] or 0.0) if design.has_intercept else float(syy)
+    return fit
+
+
+def design_long(df: DataFrame, terms: list[Term], id_cols: list[str]) -> DataFrame:
     """One row per (model row, design column) with a non-zero entry."""
     entries = []
-    if design.has_intercept:
+    if any(t.kind == "intercept" for t in terms):
         entries.append(F.struct(F.lit(INTERCEPT).alias("column"), F.lit(1.0).alias("value")))
-    for t in design.terms:
+    for t in terms:
         if t.kind == "numeric":
             entries.append(F.struct(F.lit(t.column).alias("column"), F.col(t.column).cast("double").alias("value")))
         elif t.kind == "factor":

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from draftlens.functions.normal import t_quantile
 from draftlens.operators.joins import left_join_null_safe
 from draftlens.operators.ranking import average_rank_table, key_ranks
-from draftlens.operators.regression import Design, OlsFit, Term, complete_rows, design_long, factor_levels, fit_ols
+from draftlens.operators.regression import OlsFit, Term, complete_rows, design_long, fit_ols, require_baselines
 from draftlens.plans.classes import BASELINE_GRADER, BASELINE_TEAM
 from draftlens.plans.grades import CONSENSUS_GRADER
 
@@ -80,14 +80,14 @@ class OutcomeModel:
 
 
 def fit_outcome_model(rows: DataFrame) -> OutcomeModel:
-    """Fit the class value model on prepared model rows (persist or write them first)."""
+    """Fit the class value model on prepared model rows (write them first)."""
     return OutcomeModel(fit_ols(rows, RESPONSE, MODEL_TERMS), rows)
 
 
 def design_matrix(rows: DataFrame) -> DataFrame:
     """The model's design in long form: one row per (model row, non-zero column)."""
-    design = Design(MODEL_TERMS, factor_levels(rows, MODEL_TERMS))
-    return design_long(rows, design, ["drafted_by", "yr", "author"])
+    require_baselines(rows, MODEL_TERMS)
+    return design_long(rows, MODEL_TERMS, ["drafted_by", "yr", "author"])
 
 
 def effect_ranking(coefficients: DataFrame) -> DataFrame:
