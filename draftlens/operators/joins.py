@@ -1,4 +1,4 @@
-"""Left equi-joins in which missing keys match each other, and broadcasts behind a size check."""
+"""Left equi-joins in which missing keys match each other."""
 
 from __future__ import annotations
 
@@ -7,20 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows above which a derived lookup is joined by shuffle instead of being broadcast.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def broadcast_checked(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it; above ``max_rows`` it is joined by shuffle.
-
-    Meant for lookups derived from the data whose size is small but not fixed by construction (a
-    parsed value chart, a level table). Fixed dimension tables can use ``F.broadcast`` directly.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def left_join_null_safe(
     left: DataFrame,

@@ -176,7 +176,7 @@ def _cross_products(df: DataFrame, response: str, design: Design) -> tuple[np.nd
     return xtx, xty, sy_total, syy_total, n_total
 
 
-def _sweep(xtx: np.ndarray, norms: np.ndarray, tol: float = ALIAS_TOLERANCE) -> tuple[list[int], np.ndarray, np.ndarray]:
+def sweep(xtx: np.ndarray, norms: np.ndarray, tol: float = ALIAS_TOLERANCE) -> tuple[list[int], np.ndarray, np.ndarray]:
     """Sweep the columns of a cross-product matrix in order, skipping each column whose residual on
     the earlier kept ones vanishes against its norm.
 
@@ -432,7 +432,7 @@ def fit_ols(df: DataFrame, response: str, terms: list[Term]) -> OlsFit:
 
     xtx, xty, sy, syy, n = _cross_products(rows, response, design)
     norms = np.sqrt(np.clip(np.diag(xtx), 0.0, None))
-    kept, _, _ = _sweep(xtx, norms)
+    kept, _, _ = sweep(xtx, norms)
     used = np.zeros(design.p)
     used[kept] = 1.0
     mask = used[:, None] * used[None, :]
@@ -440,7 +440,7 @@ def fit_ols(df: DataFrame, response: str, terms: list[Term]) -> OlsFit:
     # Without what the groups explain, columns that are constant within groups vanish too. Giving the
     # aliased groups' part back makes the matrix regular again.
     by_groups, y_by_groups = _explained_by_groups(groups, design.p)
-    _, _, relations = _sweep((xtx - by_groups) * mask, norms * used)
+    _, _, relations = sweep((xtx - by_groups) * mask, norms * used)
     tied = relations[[bool(np.any(r[kept] != 0.0)) for r in relations]]
     aliased = _aliased_groups(groups, tied)
     for g in aliased:
@@ -448,7 +448,7 @@ def fit_ols(df: DataFrame, response: str, terms: list[Term]) -> OlsFit:
         by_groups = by_groups - z[:, None] * z[None, :] / g["n"]
         y_by_groups = y_by_groups - z * g["y"] / g["n"]
     # The aliased columns are known by now, so nothing but zero columns is skipped here.
-    _, inv, _ = _sweep((xtx - by_groups) * mask, norms * used, tol=0.0)
+    _, inv, _ = sweep((xtx - by_groups) * mask, norms * used, tol=0.0)
     beta = (inv * (xty - y_by_groups)[None, :]).sum(axis=1)
     coef = [float(beta[k]) if used[k] else None for k in range(design.p)]
 

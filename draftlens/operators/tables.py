@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from draftlens.operators.joins import broadcast_checked, left_join_null_safe
+from draftlens.operators.joins import left_join_null_safe
 from draftlens.operators.ranking import row_numbers
 
 # Distinct keys above which a lookup is refused as a map column (it would be copied to every task).
@@ -235,8 +235,8 @@ def flag_cohorts(
 ) -> DataFrame:
     """Label rows whose ``keys`` equal one of the listed tuples with their cohort's name.
 
-    The listed pairs become a small table joined by broadcast (after a size check), so a long list
-    costs a hash lookup per row, not a long OR expression. A row in two cohorts appears once per
+    The listed pairs become a small table that is joined, so a long list costs a lookup per row, not
+    a long OR expression. A row in two cohorts appears once per
     cohort. With ``keep_only`` the unlisted rows are dropped.
     """
     spark = df.sparkSession
@@ -245,7 +245,7 @@ def flag_cohorts(
     ]
     rows = [(name, *key) for name, members in cohorts.items() for key in members]
     table = spark.createDataFrame(rows, T.StructType(fields))
-    return left_join_null_safe(df, broadcast_checked(table), list(keys), how="inner" if keep_only else "left")
+    return left_join_null_safe(df, table, list(keys), how="inner" if keep_only else "left")
 
 
 def weight_schedule(spark, ranks: int = 21, start: float = 1.0, end: float = 0.0):

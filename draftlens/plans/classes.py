@@ -6,8 +6,7 @@ and the chart value of the pick. ``class_outcomes`` aggregates a class; ``graded
 with each published grade and adds table-wide percentiles.
 
 All joins are left joins in which missing keys match each other. The team-code table is a fixed
-dimension and is broadcast; the value chart comes from one stored page and is broadcast only after
-its size is checked; the snap table is fact-sized and joins by shuffle.
+dimension and is broadcast; the other joins leave their strategy to Spark's adaptive execution.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.grades import canonical_drafted_by
 from draftlens.operators.aggregates import count_distinct_with_null, sum_or_zero
-from draftlens.operators.joins import broadcast_checked, left_join_null_safe
+from draftlens.operators.joins import left_join_null_safe
 from draftlens.operators.ranking import key_ranks, percent_rank_column
 from draftlens.plans.grades import CONSENSUS_GRADER
 from draftlens.plans.seasons import career_value, team_names
@@ -62,6 +61,12 @@ def league_season_snaps(shares: DataFrame) -> DataFrame:
     ).where(F.col("year").isNotNull())
 
 
+def priced_seasons(current: DataFrame, chart: DataFrame) -> DataFrame:
+    """Draftee seasons with career value, canonical drafting team and the chart value of the pick."""
+    valued = career_value(current).withColumn("drafted_by", canonical_drafted_by(F.col("drafted_by")))
+    return left_join_null_safe(valued, chart.select("pick", "fs_draft_value"), ["pick"])
+
+
 def enrich_seasons(
     current: DataFrame, shares: DataFrame, chart: DataFrame, team_codes: DataFrame
 ) -> DataFrame:
@@ -69,13 +74,10 @@ def enrich_seasons(
 
     A season matching several snap rows repeats per match.
     """
-    valued = career_value(current).withColumn("drafted_by", canonical_drafted_by(F.col("drafted_by")))
-    named = team_names(valued, team_codes)
+    named = team_names(priced_seasons(current, chart), team_codes)
     with_unit = named.withColumn("__unit", unit_of_position(F.col("pos2")))
     with_snaps = left_join_null_safe(with_unit, league_season_snaps(shares), ["year", "pbp_id", "pos2", "__unit"])
-    values = broadcast_checked(chart.select("pick", "fs_draft_value"))
-    with_value = left_join_null_safe(with_snaps, values, ["pick"])
-    return with_value.select(*ENRICHED_COLUMNS)
+    return with_snaps.select(*ENRICHED_COLUMNS)
 
 
 def class_outcomes(enriched: DataFrame) -> DataFrame:
@@ -113,9 +115,9 @@ def class_outcomes_once_per_player(enriched: DataFrame) -> DataFrame:
     )
 
 
-def class_draft_capital(enriched: DataFrame) -> DataFrame:
+def class_draft_capital(seasons: DataFrame) -> DataFrame:
     """Per class: summed chart value and summed pick numbers of its distinct picks."""
-    picks = enriched.select(*CLASS_KEY, "pick", "fs_draft_value").distinct()
+    picks = seasons.select(*CLASS_KEY, "pick", "fs_draft_value").distinct()
     return picks.groupBy(*CLASS_KEY).agg(
         sum_or_zero("fs_draft_value").alias("pick_val"), sum_or_zero("pick").alias("pick_sum")
     )
@@ -160,9 +162,9 @@ def yearly_baseline_rows(graded: DataFrame) -> DataFrame:
     )
 
 
-def pick_value_vs_av(enriched: DataFrame) -> DataFrame:
+def pick_value_vs_av(seasons: DataFrame) -> DataFrame:
     """Per pick number: players, seasons, mean season value, mean career value and chart value."""
-    picked = enriched.where(F.col("pick").isNotNull())
+    picked = seasons.where(F.col("pick").isNotNull())
     per_player = picked.groupBy("pick", "fo_master_id").agg(F.max("car_av").alias("__car"))
     players = per_player.groupBy("pick").agg(
         F.count(F.lit(1)).alias("n_players"), F.avg("__car").alias("mean_car_av")

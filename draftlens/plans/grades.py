@@ -149,6 +149,39 @@ def consensus_grades(prepared: DataFrame) -> DataFrame:
     return prepared.unionByName(consensus_rows(prepared).select(*PREPARED_COLUMNS))
 
 
+def grader_agreement_by_year(raw: DataFrame) -> DataFrame:
+    """Krippendorff's alpha for interval data per draft year: do graders agree beyond chance?
+
+    ``observed`` is the mean squared difference between ratings of the same class, ``expected`` that
+    between any two ratings of the year, and ``alpha`` = 1 - observed / expected. Classes with one
+    rating say nothing about agreement and are left out. Sums of squared differences over pairs come
+    from variances, so no pairs are built.
+    """
+    rated = raw.distinct().where(F.col("number").isNotNull() & ~F.isnan("number")).select(
+        "year", F.trim("team").alias("team"), "number"
+    )
+    key = ["year", "team"]
+    classes = rated.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n"), F.var_pop("number").alias("variance")
+    ).where(F.col("n") > 1)
+    n = F.col("n")
+    within = classes.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n_classes"),
+        F.sum("n").alias("n_ratings"),
+        (F.sum(F.lit(2.0) * n * n * F.col("variance") / (n - F.lit(1))) / F.sum("n")).alias("observed"),
+    )
+    compared = left_join_null_safe(rated, classes.select(*key), key, how="left_semi")
+    overall = compared.groupBy("year").agg(
+        (F.lit(2.0) * F.var_pop("number") * F.count(F.lit(1)) / (F.count(F.lit(1)) - F.lit(1))).alias("expected")
+    )
+    alpha = F.when(
+        (F.col("expected") > 0) & (F.col("n_classes") > 1), F.lit(1.0) - F.try_divide("observed", "expected")
+    )
+    return left_join_null_safe(within, overall, ["year"]).select(
+        "year", "n_classes", "n_ratings", "observed", "expected", alpha.alias("alpha")
+    )
+
+
 def invalid_grade_rows(raw: DataFrame, teams: DataFrame) -> DataFrame:
     """Grade rows that cannot be used, with a flag per problem; rows without a problem are absent."""
     known = league_teams(teams).select(F.col("name").alias("__name"))

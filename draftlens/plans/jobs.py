@@ -16,6 +16,7 @@ from draftlens.plans import classes as C
 from draftlens.plans import grades as G
 from draftlens.plans import model as M
 from draftlens.plans import pages as P
+from draftlens.plans import reports as R
 from draftlens.plans import seasons as S
 from draftlens.plans import snaps as SN
 from draftlens.plans.run import run_study
@@ -78,6 +79,10 @@ def run_approx_grader_count_by_year(spark: SparkSession, root: str) -> DataFrame
     return G.grader_count_by_year(StudyInputs(spark, root).draft_grades)
 
 
+def run_grader_agreement_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return G.grader_agreement_by_year(StudyInputs(spark, root).draft_grades)
+
+
 def run_approx_grade_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return G.grade_quantiles(StudyInputs(spark, root).loaded_grades())
 
@@ -154,6 +159,23 @@ def run_latest_season_rows(spark: SparkSession, root: str) -> DataFrame:
     return written.select(*CURRENT_COLUMNS)
 
 
+LATER_EXPORT_FROM = "2020-01-01 00:00:00"
+
+
+def run_merge_season_export(spark: SparkSession, root: str, cutoff: str = LATER_EXPORT_FROM) -> DataFrame:
+    """Store the current table of the exports before ``cutoff``, merge the later export into it, and
+    return the rows that the merge adds, corrects or removes."""
+    typed = StudyInputs(spark, root).typed_seasons()
+    earlier = F.coalesce(F.col("updated_at") < F.lit(cutoff).cast("timestamp"), F.lit(False))
+    stored = _write(S.current_seasons(typed.where(earlier)), "seasons_stored")
+    merged = _write(S.merge_current(stored, typed.where(~earlier)), "seasons_merged")
+    return S.merged_changes(stored, merged).select("change", *CURRENT_COLUMNS)
+
+
+def run_player_value_over_pick(spark: SparkSession, root: str) -> DataFrame:
+    return R.value_over_pick(StudyInputs(spark, root).current_seasons())
+
+
 def run_season_field_completeness(spark: SparkSession, root: str) -> DataFrame:
     return S.field_completeness(StudyInputs(spark, root).typed_seasons())
 
@@ -262,11 +284,11 @@ def run_class_outcomes_once_per_player(spark: SparkSession, root: str) -> DataFr
 
 
 def run_class_draft_capital(spark: SparkSession, root: str) -> DataFrame:
-    return C.class_draft_capital(_enriched(spark, root))
+    return C.class_draft_capital(StudyInputs(spark, root).priced_seasons())
 
 
 def run_pick_value_vs_av(spark: SparkSession, root: str) -> DataFrame:
-    return C.pick_value_vs_av(_enriched(spark, root))
+    return C.pick_value_vs_av(_write(StudyInputs(spark, root).priced_seasons(), "seasons_priced"))
 
 
 def run_team_draft_ranking(spark: SparkSession, root: str) -> DataFrame:
@@ -282,6 +304,24 @@ def run_grades_vs_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return _graded(spark, root).select(*C.GRADED_COLUMNS)
 
 
+def run_class_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    return R.class_descriptions(_graded(spark, root))
+
+
+def run_grade_forecast_holdout(spark: SparkSession, root: str) -> DataFrame:
+    return R.forecast_holdout(_graded(spark, root))
+
+
+def run_study_join_audit(spark: SparkSession, root: str) -> DataFrame:
+    s = StudyInputs(spark, root)
+    current = _write(s.current_seasons(), "seasons_current")
+    shares, chart = s.snap_shares(), s.value_chart()
+    classes = C.class_outcomes(C.enrich_seasons(current, shares, chart, s.team_codes))
+    return R.join_audit(
+        s.loaded_grades(), s.teams, current, s.team_codes, shares, chart, classes, s.consensus_grades()
+    )
+
+
 BASELINE_COLUMNS = ["yr", "drafted_by", "author", "site", "n_picks", "av", "car_av", "snaps", "norm", "number", "pick_val", "n_year"]
 
 

@@ -78,6 +78,19 @@ def merge_current(current: DataFrame, arriving: DataFrame) -> DataFrame:
     return current_seasons(current.unionByName(arriving.select(*current.columns)))
 
 
+def merged_changes(stored: DataFrame, merged: DataFrame) -> DataFrame:
+    """Rows that a merge puts into or takes out of the current table, with ``change``.
+
+    ``inserted`` rows have a player season that was not stored, ``updated`` rows one that was, and
+    ``superseded`` rows were stored and are gone. Rows are compared over all columns.
+    """
+    known = stored.select(*SEASON_KEY).distinct().withColumn("__known", F.lit(True))
+    arrived = left_join_null_safe(merged.subtract(stored), known, SEASON_KEY)
+    change = F.when(F.col("__known"), F.lit("updated")).otherwise(F.lit("inserted"))
+    gone = stored.subtract(merged).withColumn("change", F.lit("superseded"))
+    return arrived.withColumn("change", change).drop("__known").unionByName(gone)
+
+
 def study_draftees(current: DataFrame) -> DataFrame:
     return current.where(F.col("yr").between(STUDY_FIRST_DRAFT_YEAR, STUDY_LAST_DRAFT_YEAR))
 

@@ -96,6 +96,9 @@ class StudyInputs:
         return G.consensus_grades(self.prepared_grades())
 
     # Classes
+    def priced_seasons(self) -> DataFrame:
+        return C.priced_seasons(self.current_seasons(), self.value_chart())
+
     def enriched_seasons(self) -> DataFrame:
         return C.enrich_seasons(self.current_seasons(), self.snap_shares(), self.value_chart(), self.team_codes)
 

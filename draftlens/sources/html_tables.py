@@ -15,6 +15,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import chain, islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -37,6 +38,9 @@ ROW_SCHEMA = T.StructType(
     ]
 )
 
+# Rows a Python worker holds before it hands them to Spark.
+ROWS_PER_CHUNK = 5_000
+
 _SECTION_TAGS = {"thead", "tbody", "tfoot"}
 
 
@@ -137,28 +141,19 @@ def _split_header(rows: list[list[tuple[str, str]]]) -> tuple[list[str], list[li
 
 
 def _rows_of_pages(nth: int | None, keep: list[str], schema: T.StructType):
+    def table_rows(batch: pd.DataFrame) -> Iterator[tuple]:
+        for page_id, html, *kept in zip(batch["page_id"], batch["html"], *[batch[k] for k in keep]):
+            tables = parse_tables(html)
+            for t_index in range(len(tables)) if nth is None else range(nth - 1, min(nth, len(tables))):
+                header, body = _split_header(tables[t_index])
+                names = clean_names(header)
+                for r_index, cells in enumerate(body):
+                    yield (int(page_id), t_index + 1, r_index + 1, names, cells, *kept)
+
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out: dict[str, list] = {f.name: [] for f in schema.fields}
-            kept = [batch[k].tolist() for k in keep]
-            for i, (page_id, html) in enumerate(zip(batch["page_id"], batch["html"])):
-                tables = parse_tables(html)
-                wanted = range(len(tables)) if nth is None else [nth - 1]
-                for t_index in wanted:
-                    if t_index >= len(tables):
-                        continue
-                    header, body = _split_header(tables[t_index])
-                    names = clean_names(header)
-                    for r_index, cells in enumerate(body):
-                        out["page_id"].append(int(page_id))
-                        out["table_index"].append(t_index + 1)
-                        out["row_index"].append(r_index + 1)
-                        out["header"].append(names)
-                        out["cells"].append(cells)
-                        for k, values in zip(keep, kept):
-                            out[k].append(values[i])
-            if out["page_id"]:
-                yield pd.DataFrame(out)
+        rows = chain.from_iterable(map(table_rows, batches))
+        while chunk := list(islice(rows, ROWS_PER_CHUNK)):
+            yield pd.DataFrame(chunk, columns=schema.names)
 
     return extract
 
