@@ -18,6 +18,7 @@ whole documents are found first, by one grouped pass over their hashes.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Sequence
 
@@ -44,12 +45,15 @@ class _Block:
         order = table.append_column("order", table["doc_id"].fill_null(-(1 << 63)))
         self.table = order.sort_by([("order", "ascending"), ("text", "ascending")]).drop_columns("order")
         kinds = notes["kind"].to_numpy()
-        copied = set(notes["bucket"].filter(pa.array(kinds == _COPY)).to_pylist())
+        noted = notes.filter(pa.array(kinds == _COPY))
+        copied = set(zip(noted["bucket"].to_pylist(), noted["payload"].to_pylist()))
+        copied_ids = {doc_id for doc_id, _ in copied}
         self.texts = [t.encode() for t in self.table["text"].to_pylist()]
         seen: set[bytes] = set()
         self.is_copy = []
         for doc_id, text in zip(self.table["doc_id"].to_pylist(), self.texts):
-            self.is_copy.append(len(text) >= length and (doc_id in copied or text in seen))
+            is_noted = doc_id in copied_ids and (doc_id, hashlib.md5(text, usedforsecurity=False).digest()) in copied
+            self.is_copy.append(len(text) >= length and (is_noted or text in seen))
             seen.add(text)
         kept = [b"" if copy else text for text, copy in zip(self.texts, self.is_copy)]
         self.offsets = np.r_[0, np.cumsum([len(t) for t in kept], dtype=np.int64)]
@@ -177,17 +181,17 @@ def remove_repeats(
     window_bits = 64 - int(math.log2(buckets)) if buckets < 1 << 8 else 56
 
     whole = dealt.where(F.octet_length("text") >= length).select(
-        "block", "doc_id", F.xxhash64("text").alias("h"), F.crc32(F.col("text").cast("binary")).alias("c")
+        "block", "doc_id", F.unhex(F.md5(F.col("text").cast("binary"))).alias("hash")
     )
-    first = whole.groupBy("h", "c").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    first = whole.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     copies = (
-        whole.join(first, ["h", "c"])
+        whole.join(first, "hash")
         .where("doc_id > first_id")
         .select(
             F.col("block").cast("long").cast("int").alias("block"),
             F.lit(_COPY).alias("kind"),
             F.col("doc_id").alias("bucket"),
-            F.lit(None).cast("binary").alias("payload"),
+            F.col("hash").alias("payload"),
         )
     )
     texts = dealt.groupBy("block")
