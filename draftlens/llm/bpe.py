@@ -22,9 +22,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType, StructType
 
+from draftlens.llm.textbytes import release_memory
+
 _END = "</w>"
 _NEVER = np.int64(1 << 40)
-#: Encoded pieces of text that a Python worker keeps.
+#: Encoded pieces of text that a task keeps.
 _CACHED_PIECES = 600_000
 _ROWS_OUT = 500
 
@@ -217,12 +219,16 @@ def encode_and_decode(docs: DataFrame, description: str, text_column: str = "tex
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(description)
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_OUT):
-                part = batch.slice(start, _ROWS_OUT)
-                texts = [t or "" for t in part.column(part.schema.get_field_index(text_column)).to_pylist()]
-                encoded = tokenizer.encode_texts(texts)
-                ids, decoded = pa.array(encoded, pa.binary()), tokenizer.decode_texts(encoded)
-                yield pa.RecordBatch.from_arrays([*part.columns, ids, decoded], names=[*part.schema.names, "token_ids", "decoded"])
+        try:
+            for batch in batches:
+                for start in range(0, batch.num_rows, _ROWS_OUT):
+                    part = batch.slice(start, _ROWS_OUT)
+                    texts = [t or "" for t in part.column(part.schema.get_field_index(text_column)).to_pylist()]
+                    encoded = tokenizer.encode_texts(texts)
+                    ids, decoded = pa.array(encoded, pa.binary()), tokenizer.decode_texts(encoded)
+                    yield pa.RecordBatch.from_arrays([*part.columns, ids, decoded], names=[*part.schema.names, "token_ids", "decoded"])
+        finally:
+            tokenizer.cache.clear()
+            release_memory()
 
     return rows.mapInArrow(encode, schema)

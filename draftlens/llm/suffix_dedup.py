@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.llm.blocks import in_blocks, pack_sorted, split_buckets, unpack_sorted
-from draftlens.llm.textbytes import RollingHash
+from draftlens.llm.textbytes import RollingHash, release_memory
 
 COVER_PERIOD = 57
 #: Every residue modulo 57 is a difference of two of these.
@@ -38,6 +38,18 @@ _COPY, _NAMES, _WINDOWS = -1, 0, 1
 _MESSAGE = "block int, kind int, bucket bigint, payload binary"
 
 
+def _releasing(work):
+    """``work`` on one block, whose memory is given back before the next one."""
+
+    def run(table: pa.Table, notes: pa.Table) -> pa.Table:
+        try:
+            return work(table, notes)
+        finally:
+            release_memory()
+
+    return run
+
+
 class _Block:
     """The texts of one block in document order, without those that copy an earlier document."""
 
@@ -231,12 +243,12 @@ def remove_repeats(
         ]
     )
     carried = dealt.schema["carried"].dataType.simpleString()
-    named = texts.cogroup(copies.groupBy("block")).applyInArrow(send_names, _MESSAGE)
+    named = texts.cogroup(copies.groupBy("block")).applyInArrow(_releasing(send_names), _MESSAGE)
     notes = copies.unionByName(named.groupBy("bucket").applyInArrow(_compare(True), _MESSAGE))
-    windows = texts.cogroup(notes.groupBy("block")).applyInArrow(send_windows, _MESSAGE)
+    windows = texts.cogroup(notes.groupBy("block")).applyInArrow(_releasing(send_windows), _MESSAGE)
     notes = notes.unionByName(windows.groupBy("bucket").applyInArrow(_compare(False), _MESSAGE))
     return texts.cogroup(notes.groupBy("block")).applyInArrow(
-        cut,
+        _releasing(cut),
         "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, "
         f"kept {'string' if as_text else 'binary'}, carried {carried}",
     )

@@ -7,6 +7,7 @@ always get equal hashes, on every machine and in every batch.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -49,6 +50,19 @@ def text_chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[Text
         first = last
 
 
+def release_memory() -> None:
+    """Give freed memory back to the machine. Spark reuses its Python workers, so what one task has needed
+    would otherwise count against the executor while others run."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.r_[np.uint64(1), np.full(n, base, np.uint64)])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every output bit depends on every input bit."""
     values = values ^ (values >> np.uint64(30))
@@ -66,18 +80,18 @@ ASCII_LOWER[65:91] += 32
 class RollingHash:
     """Hashes of substrings of one piece of text in constant time each."""
 
-    _powers = np.ones(1, np.uint64)
-    _inverses = np.ones(1, np.uint64)
+    #: Powers for pieces of the usual size. Longer ones bring their own and let go of them.
+    _usual: tuple[np.ndarray, np.ndarray] | None = None
 
     def __init__(self, data: np.ndarray, fold_case: bool = False):
         n = len(data)
-        if len(RollingHash._powers) <= n:
-            size = max(n + 1, CHUNK_BYTES + 1)
-            RollingHash._powers = np.cumprod(np.r_[np.uint64(1), np.full(size, _MULTIPLIER, np.uint64)])
-            RollingHash._inverses = np.cumprod(np.r_[np.uint64(1), np.full(size, _INVERSE, np.uint64)])
+        if RollingHash._usual is None:
+            RollingHash._usual = _powers(_MULTIPLIER, CHUNK_BYTES), _powers(_INVERSE, CHUNK_BYTES)
+        fits = n <= CHUNK_BYTES
+        powers, self._inverses = RollingHash._usual if fits else (_powers(_MULTIPLIER, n), _powers(_INVERSE, n))
         table = _BYTE_VALUES[ASCII_LOWER] if fold_case else _BYTE_VALUES
         self._sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(table[data] * self._powers[:n], out=self._sums[1:])
+        np.cumsum(table[data] * powers[:n], out=self._sums[1:])
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """One hash per ``data[start:end]``."""
