@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.llm.components import lowest_reachable
+from draftlens.llm.components import lowest_reachable, spanning_forest
 from draftlens.storage import ensure_checkpoint_dir
 
 SEED = 42
@@ -81,24 +81,6 @@ def _offsets(radius: int) -> list[int]:
     return sorted(sum(v * 16**i for i, v in enumerate(s)) for s in steps if s >= (0,) * 8)
 
 
-def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links with the same components as ``a``-``b``, one per node at most."""
-    nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
-    a, b = place[: len(a)], place[len(a) :]
-    label = np.arange(len(nodes))
-    while True:
-        low = np.minimum(label[a], label[b])
-        new = label.copy()
-        np.minimum.at(new, label[a], low)
-        np.minimum.at(new, label[b], low)
-        new = new[new]
-        if (new == label).all():
-            break
-        label = new
-    moved = np.flatnonzero(label != np.arange(len(nodes)))
-    return nodes[moved], nodes[label[moved]]
-
-
 def _compare_cells(max_bits: int):
     """Over rows sorted by cell, with a cell's members before its probes, link what is close enough."""
 
@@ -122,7 +104,7 @@ def _compare_cells(max_bits: int):
                 a, b = np.repeat(probe[first:last], count), members[np.repeat(low[first:last], count) + within]
                 near = (np.bitwise_count((a ^ b).view(np.uint64)) <= max_bits) & (a != b)
                 if near.any():
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in _forest(a[near], b[near])], names=["a", "b"])
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in spanning_forest(a[near], b[near])], names=["a", "b"])
                 first = last
             current = cells == key[-1] >> 1
             cells, members = cells[current], members[current]
