@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.llm.bpe import encode_and_decode
+from draftlens.llm.centroid_clusters import cluster_vectors
 from draftlens.llm.chat_repair import repair_conversations
 from draftlens.llm.decontamination import mark_benchmark_passages
+from draftlens.llm.embedding_duplicates import duplicate_vectors
 from draftlens.llm.fingerprints import edited_fingerprints, likeness
 from draftlens.llm.labelled import held_out
 from draftlens.llm.neural_lm import score_texts
@@ -128,3 +130,13 @@ def run_near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
     return groups.select("doc_id", _hex("fingerprint").alias("fingerprint"), "component_id")
+
+
+def run_vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with its squared distance and the clusters' sums of distances."""
+    return cluster_vectors(read_table(spark, folder, "embeddings"), clusters=16, rounds=3, dimension=64, scale=64)
+
+
+def run_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of near-duplicates of every embedding, and the group that links lead to."""
+    return duplicate_vectors(read_table(spark, folder, "embeddings"), cosine=0.9)
