@@ -57,3 +57,18 @@ def mean_labelled(
     """Means of ``measures`` per group, with constant label columns added in front."""
     out = df.groupBy(*by).agg(*[F.avg(m).alias(m) for m in measures])
     return out.select(*[F.lit(v).alias(k) for k, v in labels.items()], *out.columns)
+
+
+def lookup_map(pairs: DataFrame, key: str, value: str, out: str = "lookup", conflicts: str = "conflicts") -> DataFrame:
+    """One row with a map from each key to its value, and a map of the keys that have several values.
+
+    A key with different values gets the smallest in code-point order, and ``conflicts`` maps it to all of them
+    in that order. Missing values count only for keys without any other. Rows without a key are left out,
+    as a map cannot hold them. The maps are as large as the number of distinct keys, so this is for lookups
+    that every reader holds as a whole. No rows give two empty maps.
+    """
+    keyed = pairs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(value).alias("value")).distinct()
+    per_key = keyed.groupBy("key").agg(F.sort_array(F.collect_set("value")).alias("values"))
+    entry = F.struct("key", F.try_element_at("values", F.lit(1)).alias("value"))
+    several = F.when(F.size("values") > 1, F.struct("key", "values"))
+    return per_key.agg(F.map_from_entries(F.collect_list(entry)).alias(out), F.map_from_entries(F.collect_list(several)).alias(conflicts))

@@ -55,6 +55,10 @@ def run_team_display_colors(spark: SparkSession, root: str) -> DataFrame:
     return G.team_display_colors(StudyInputs(spark, root).teams)
 
 
+def run_chart_color_map(spark: SparkSession, root: str) -> DataFrame:
+    return R.chart_color_map(StudyInputs(spark, root).prepared_grades())
+
+
 def run_team_order(spark: SparkSession, root: str) -> DataFrame:
     return G.team_order(StudyInputs(spark, root).prepared_grades())
 
@@ -295,6 +299,12 @@ def run_team_draft_ranking(spark: SparkSession, root: str) -> DataFrame:
     return C.team_draft_ranking(C.class_outcomes(_enriched(spark, root)))
 
 
+def graded_classes(inputs: StudyInputs) -> DataFrame:
+    """Write the graded classes of a study, from whichever files its inputs come."""
+    enriched = _write(inputs.enriched_seasons(), "seasons_enriched")
+    return _write(inputs.graded_classes(enriched), "graded_classes").select(*C.GRADED_COLUMNS)
+
+
 def _graded(spark: SparkSession, root: str) -> DataFrame:
     s = StudyInputs(spark, root)
     return _write(s.graded_classes(_enriched(spark, root)), "graded_classes")

@@ -1,12 +1,14 @@
 """The study composed end to end, from the raw tables to the model.
 
-``StudyInputs`` reads the six input tables of a folder. The ``*_table`` functions build each
+``StudyInputs`` reads the six input tables of a folder, and ``ExportedInputs`` takes three of them from
+exported text files instead. The ``*_table`` functions build each
 intermediate table lazily from them; the job runners and the resumable study run reuse them, so a
 single definition of every step serves both.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -18,7 +20,8 @@ from draftlens.plans import pages as P
 from draftlens.plans import seasons as S
 from draftlens.plans import snaps as SN
 from draftlens.plans.model import model_rows
-from draftlens.sources.tables import read_table
+from draftlens.sources.files import read_sheet, read_tabs
+from draftlens.sources.tables import DRAFT_GRADES, PLAYER_SEASONS, SNAP_COUNTS, read_table
 from draftlens.storage import job_output_path, write_table
 
 
@@ -110,3 +113,33 @@ class StudyInputs:
     def model_input(self, graded: DataFrame | None = None) -> DataFrame:
         graded = graded if graded is not None else self.graded_classes()
         return model_rows(graded, C.yearly_baseline_rows(graded))
+
+
+@dataclass
+class ExportedInputs(StudyInputs):
+    """Inputs of a study whose grades, player seasons and snap counts are exported text files.
+
+    ``grade_sheet`` is one sheet, ``player_tabs`` has one sheet for each tab, and ``snap_seasons`` holds one
+    folder per season. ``seasons`` limits which of these are read. The other tables come from ``root``. Each
+    export is parsed once and kept as a typed table.
+    """
+
+    grade_sheet: str = ""
+    player_tabs: Sequence[str] = ()
+    snap_seasons: str = ""
+    seasons: Sequence[str] | None = None
+
+    def _loaded(self, df: DataFrame, name: str) -> DataFrame:
+        return write_table(df, job_output_path(self.spark, name))
+
+    @cached_property
+    def draft_grades(self) -> DataFrame:
+        return self._loaded(read_sheet(self.spark, self.grade_sheet, DRAFT_GRADES), "exported_grades")
+
+    @cached_property
+    def player_seasons(self) -> DataFrame:
+        return self._loaded(read_tabs(self.spark, self.player_tabs, PLAYER_SEASONS), "exported_player_seasons")
+
+    @cached_property
+    def snap_counts(self) -> DataFrame:
+        return self._loaded(read_sheet(self.spark, self.snap_seasons, SNAP_COUNTS, "season", self.seasons), "exported_snap_counts")

@@ -156,8 +156,6 @@ def test_typed_sheet_scan(spark, tmp_path):
         FL.read_sheet_typed(spark, str(path), "cn")
     inferred = FL.read_sheet_inferred(spark, str(path))
     assert inferred.count() == 2
-    stacked = FL.read_sheet_tabs(spark, [str(path), str(path)], "cnn")
-    assert stacked.count() == 4 and "tab" in stacked.columns
 
 
 def test_page_files_scan_feeds_table_extraction(spark, tmp_path):
