@@ -21,11 +21,14 @@ HISTOGRAM_BINS = 10
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
-def bandwidth_expr(sd: Column, iqr: Column, n: Column) -> Column:
-    """Silverman's rule 0.9 min(sd, IQR / 1.34) n^-0.2, falling back to sd when the minimum is 0."""
-    lo = F.least(sd, iqr / F.lit(1.34))
-    lo = F.when(lo > F.lit(0.0), lo).otherwise(sd)
-    return F.lit(0.9) * lo * F.pow(n.cast("double"), F.lit(-0.2))
+def bandwidth_expr(sd: Column, iqr: Column, n: Column, low: Column) -> Column:
+    """Silverman's rule 0.9 min(sd, IQR / 1.34) n^-0.2.
+
+    Where that minimum is 0 the sd stands in for it; where all values equal ``low``, their size does, or 1.
+    """
+    spread = F.coalesce(F.nullif(F.least(sd, iqr / F.lit(1.34)), F.lit(0.0)), F.nullif(sd, F.lit(0.0)))
+    same = F.when(sd == F.lit(0.0), F.coalesce(F.nullif(F.abs(low), F.lit(0.0)), F.lit(1.0)))
+    return F.lit(0.9) * F.coalesce(spread, same) * F.pow(n.cast("double"), F.lit(-0.2))
 
 
 def spread_stats(df: DataFrame, value: str, by: list[str] | None = None) -> DataFrame:
@@ -37,7 +40,8 @@ def spread_stats(df: DataFrame, value: str, by: list[str] | None = None) -> Data
         .groupBy(*(by or []))
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.stddev_samp(v).alias("sd"),
+            # Exactly 0 for equal values, whatever rounding does to their mean.
+            (F.stddev_samp(v) * (F.min(v) < F.max(v)).cast("int")).alias("sd"),
             F.avg(v).alias("mean"),
             q.alias("__q"),
             F.min(v).alias("lo"),
@@ -58,8 +62,7 @@ def kernel_density(
     """Gaussian kernel density at ``points`` grid points from ``lo`` to ``hi``.
 
     ``counts`` holds ``v`` (a value), ``c`` (its count), ``h`` (bandwidth) and ``n`` (values in
-    the group) plus the ``by`` columns. Returns ``by``, ``point``, ``x``, ``density``. Where the
-    bandwidth is 0, as for constant values, the density is null.
+    the group) plus the ``by`` columns. Returns ``by``, ``point``, ``x``, ``density``.
     """
     by = by or []
     grid = counts.select(*by, "v", "c", "h", "n", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
@@ -79,23 +82,21 @@ def kernel_density(
 
 
 def density(df: DataFrame, value: str, points: int = GRID_POINTS) -> DataFrame:
-    """Kernel density of a column over all rows (repeats counted), bandwidth by Silverman's rule."""
-    stats = spread_stats(df, value).first()
+    """Kernel density of a column over all rows (repeats counted), bandwidth by Silverman's rule.
+
+    Fewer than two values have no density.
+    """
+    bandwidth = bandwidth_expr(F.col("sd"), F.col("iqr"), F.col("n"), F.col("lo"))
+    stats = spread_stats(df, value).withColumn("h", bandwidth).first()
     spark = df.sparkSession
-    schema = "point bigint, x double, density double, bandwidth double"
-    if stats is None or not stats["n"] or stats["sd"] is None:
-        return spark.createDataFrame([], schema)
-    h = stats["sd"]
-    lo_sd = min(stats["sd"], stats["iqr"] / 1.34)
-    h = 0.9 * (lo_sd if lo_sd > 0 else stats["sd"]) * stats["n"] ** -0.2
-    if not h > 0:
-        return spark.createDataFrame([], schema)
+    if stats["h"] is None:
+        return spark.createDataFrame([], "point bigint, x double, density double, bandwidth double")
     v = F.col(value)
     counts = (
         df.where(v.isNotNull() & ~F.isnan(v))
         .groupBy(v.alias("v"))
         .agg(F.count(F.lit(1)).alias("c"))
-        .withColumns({"h": F.lit(h), "n": F.lit(stats["n"])})
+        .withColumns({"h": F.lit(stats["h"]), "n": F.lit(stats["n"])})
     )
     return kernel_density(counts, stats["lo"], stats["hi"], points)
 
@@ -112,7 +113,7 @@ def density_by_group(
     present = df.where(v.isNotNull() & ~F.isnan(v))
     panels = present.groupBy(group).agg(F.max(panel).alias(panel))
     stats = spread_stats(present, value, [group]).where(F.col("n") >= min_values)
-    stats = stats.withColumn("__bw", bandwidth_expr(F.col("sd"), F.col("iqr"), F.col("n")))
+    stats = stats.withColumn("__bw", bandwidth_expr(F.col("sd"), F.col("iqr"), F.col("n"), F.col("lo")))
     stats = left_join_null_safe(stats, panels, [group])
     panel_bw = stats.groupBy(panel).agg(F.avg("__bw").alias("h"))
     stats = left_join_null_safe(stats, panel_bw, [panel])

@@ -50,10 +50,13 @@ class Moments:
 def weighted_moments(counts: DataFrame, exprs: dict[str, Column]) -> dict[str, Moments]:
     """Count, mean and sample sd of each expression of ``v`` over the rows that ``c`` counts.
 
-    Two aggregations: the means, then the centred squares, so large means do not cancel.
+    Two aggregations: the means, then the centred squares, so large means do not cancel. Where all values
+    are equal the sd is exactly 0, whatever rounding does to their mean.
     """
     first = counts.agg(
-        F.sum("c").alias("__n"), *[F.sum(F.col("c") * e).alias(name) for name, e in exprs.items()]
+        F.sum("c").alias("__n"),
+        *[F.sum(F.col("c") * e).alias(name) for name, e in exprs.items()],
+        *[(F.min(e) == F.max(e)).alias(f"__same_{name}") for name, e in exprs.items()],
     ).first()
     n = int(first["__n"] or 0)
     if n == 0:
@@ -64,7 +67,7 @@ def weighted_moments(counts: DataFrame, exprs: dict[str, Column]) -> dict[str, M
     ).first()
     out = {}
     for name in exprs:
-        sd = math.sqrt(second[name] / (n - 1)) if n > 1 else None
+        sd = None if n < 2 else 0.0 if first[f"__same_{name}"] else math.sqrt(second[name] / (n - 1))
         out[name] = Moments(n, means[name], sd)
     return out
 
@@ -122,8 +125,28 @@ def yeo_johnson(z: Column, lam: Column | float) -> Column:
     return F.when(z >= F.lit(0.0), pos).otherwise(neg)
 
 
-def _profile_search(counts: DataFrame, transform, jacobian: float, n: int) -> float:
-    """Exponent in LAMBDA_RANGE maximizing -n/2 log(var y) + (lambda - 1) * jacobian.
+def centred_sums(transform, v: Column, lam: Column, centre: Column, weight: Column) -> tuple[Column, Column]:
+    """Sums of the transformed values and of their squares, both measured from the transform of ``centre``.
+
+    With a centre among the values, the variance follows from these sums without cancellation, and sums of
+    different partitions add up.
+    """
+    y = transform(v, lam) - transform(centre, lam)
+    return F.sum(weight * y), F.sum(weight * y * y)
+
+
+def profile_likelihood(lam: float, n: int, first: float | None, second: float | None, jacobian: float) -> float | None:
+    """-n/2 log(variance) + (lambda - 1) * jacobian from centred sums; None where it is undefined."""
+    if first is None or second is None:
+        return None
+    variance = second / n - (first / n) ** 2
+    if not 0 < variance < math.inf:
+        return None
+    return -0.5 * n * math.log(variance) + (lam - 1.0) * jacobian
+
+
+def _profile_search(counts: DataFrame, transform, jacobian: float, n: int, centre: float) -> float:
+    """Exponent in LAMBDA_RANGE maximizing the profile likelihood; values must not all be equal.
 
     Each round evaluates a grid of exponents in one aggregation over the distinct values.
     """
@@ -133,22 +156,15 @@ def _profile_search(counts: DataFrame, transform, jacobian: float, n: int) -> fl
     while True:
         step = (hi - lo) / (points - 1)
         grid = [lo + i * step for i in range(points)]
-        y = transform(F.col("v"), F.col("lam"))
+        first, second = centred_sums(transform, F.col("v"), F.col("lam"), F.lit(centre), F.col("c"))
         sums = (
             counts.select("v", "c", F.explode(F.array(*[F.lit(g) for g in grid])).alias("lam"))
             .groupBy("lam")
-            .agg(F.sum(F.col("c") * y).alias("s1"), F.sum(F.col("c") * y * y).alias("s2"))
+            .agg(first.alias("s1"), second.alias("s2"))
             .collect()
         )
-        scored = []
-        for row in sums:
-            if row["s1"] is None or row["s2"] is None:
-                continue
-            mean = row["s1"] / n
-            var = row["s2"] / n - mean * mean
-            if not (var > 0) or math.isinf(var):
-                continue
-            scored.append((-0.5 * n * math.log(var) + (row["lam"] - 1.0) * jacobian, -abs(row["lam"]), row["lam"]))
+        found = [(profile_likelihood(r["lam"], n, r["s1"], r["s2"], jacobian), -abs(r["lam"]), r["lam"]) for r in sums]
+        scored = [f for f in found if f[0] is not None]
         if not scored:
             return best if best is not None else 1.0
         best = max(scored)[2]
@@ -160,63 +176,80 @@ def _profile_search(counts: DataFrame, transform, jacobian: float, n: int) -> fl
 
 @dataclass(frozen=True)
 class PowerFit:
+    """An exponent with the moments of the transformed values, and the mean and sd by which values are
+    shifted and scaled before."""
+
     method: str
     lam: float
     n: int
     mean: float
     sd: float
-    shift_mean: float | None = None
-    shift_sd: float | None = None
+    shift_mean: float
+    shift_sd: float
 
 
 def fit_box_cox(df: DataFrame, value: str) -> tuple[PowerFit | None, DataFrame]:
-    """Box-Cox exponent on the positive values; returns the fit and their distinct counts."""
+    """Box-Cox exponent on the positive values, and their distinct counts.
+
+    There is no fit if all values are equal, since every exponent then fits alike. Values are divided by
+    their geometric mean, which changes neither the exponent nor the standardized values, but keeps powers
+    of large ones apart.
+    """
     counts = value_counts(df, value).where(F.col("v") > F.lit(0.0))
-    agg = counts.agg(F.sum("c").alias("n"), F.sum(F.col("c") * F.log("v")).alias("logs")).first()
-    if not agg["n"]:
+    base = weighted_moments(counts, {"x": F.col("v")})["x"]
+    if not base.sd:
         return None, counts
-    n = int(agg["n"])
-    lam = round(_profile_search(counts, box_cox, agg["logs"], n), 4)
-    m = weighted_moments(counts, {"y": box_cox(F.col("v"), lam)})["y"]
-    return PowerFit("box_cox", lam, n, m.mean, m.sd), counts
+    scale = math.exp(counts.agg(F.sum(F.col("c") * F.log("v"))).first()[0] / base.n)
+    scaled = counts.select((F.col("v") / F.lit(scale)).alias("v"), "c")
+    # The logarithms of the scaled values add up to 0.
+    lam = round(_profile_search(scaled, box_cox, 0.0, base.n, base.mean / scale), 4)
+    m = weighted_moments(scaled, {"y": box_cox(F.col("v"), lam)})["y"]
+    return PowerFit("box_cox", lam, base.n, m.mean, m.sd, 0.0, scale), counts
 
 
 def fit_yeo_johnson(df: DataFrame, value: str) -> tuple[PowerFit | None, DataFrame]:
-    """Yeo-Johnson exponent on the standardized values; returns the fit and distinct counts."""
+    """Yeo-Johnson exponent on the standardized values, and distinct counts; no fit if all are equal."""
     counts = value_counts(df, value)
     base = weighted_moments(counts, {"x": F.col("v")})["x"]
-    if base.n < 2 or not base.sd:
+    if not base.sd:
         return None, counts
     z = (F.col("v") - F.lit(base.mean)) / F.lit(base.sd)
     zcounts = counts.withColumn("z", z)
     jac = zcounts.agg(F.sum(F.col("c") * F.signum("z") * F.log1p(F.abs("z")))).first()[0]
     search = zcounts.select(F.col("z").alias("v"), "c")
-    lam = round(_profile_search(search, yeo_johnson, jac, base.n), 4)
+    lam = round(_profile_search(search, yeo_johnson, jac, base.n, 0.0), 4)
     m = weighted_moments(search, {"y": yeo_johnson(F.col("v"), lam)})["y"]
     return PowerFit("yeo_johnson", lam, base.n, m.mean, m.sd, base.mean, base.sd), counts
 
 
-def box_cox_values(df: DataFrame, value: str) -> DataFrame:
-    """Per distinct positive value: the exponent and the standardized Box-Cox value."""
-    fit, counts = fit_box_cox(df, value)
-    if fit is None:
-        return counts.select(F.col("v").alias(value), F.lit(None).cast("double").alias("lambda"), F.lit(None).cast("double").alias("value")).where(F.lit(False))
-    y = box_cox(F.col("v"), fit.lam)
+def _power_values(fit: PowerFit | None, counts: DataFrame, y: Column | None, value: str) -> DataFrame:
+    missing = F.lit(None).cast("double")
     return counts.select(
-        F.col("v").alias(value), F.lit(fit.lam).alias("lambda"), ((y - F.lit(fit.mean)) / F.lit(fit.sd)).alias("value")
+        F.col("v").alias(value),
+        (missing if fit is None else F.lit(fit.lam)).alias("lambda"),
+        (missing if fit is None else standardized(y, Moments(fit.n, fit.mean, fit.sd))).alias("value"),
     )
 
 
+def box_cox_values(df: DataFrame, value: str) -> DataFrame:
+    """Per distinct positive value: the exponent and the standardized Box-Cox value.
+
+    Both are null if all positive values are equal.
+    """
+    fit, counts = fit_box_cox(df, value)
+    return _power_values(fit, counts, fit and box_cox(F.col("v") / F.lit(fit.shift_sd), fit.lam), value)
+
+
 def yeo_johnson_values(df: DataFrame, value: str) -> DataFrame:
-    """Per distinct value: the exponent and the standardized Yeo-Johnson value."""
+    """Per distinct value: the exponent and the standardized Yeo-Johnson value.
+
+    Both are null if all values are equal.
+    """
     fit, counts = fit_yeo_johnson(df, value)
     if fit is None:
-        return counts.select(F.col("v").alias(value), F.lit(None).cast("double").alias("lambda"), F.lit(None).cast("double").alias("value")).where(F.lit(False))
+        return _power_values(None, counts, None, value)
     z = (F.col("v") - F.lit(fit.shift_mean)) / F.lit(fit.shift_sd)
-    y = yeo_johnson(z, fit.lam)
-    return counts.select(
-        F.col("v").alias(value), F.lit(fit.lam).alias("lambda"), ((y - F.lit(fit.mean)) / F.lit(fit.sd)).alias("value")
-    )
+    return _power_values(fit, counts, yeo_johnson(z, fit.lam), value)
 
 
 def order_quantile_table(df: DataFrame, value: str) -> DataFrame:

@@ -7,6 +7,8 @@ so the choice is the same on every run and every partitioning.
 
 All folds are handled together: the table of distinct values is expanded once per (repeat, fold), a
 fixed number set by the parameters, and each fit is a grouped aggregation keyed by (repeat, fold).
+Distinct values are dealt into ranges once, and all that depends on their order is worked out within a
+range and carried from range to range, so no task holds all values of a fold.
 Nothing scales with the data on the driver except the per-fold summaries (a few numbers per fold and
 exponent grid point).
 
@@ -24,14 +26,15 @@ from pyspark.sql import functions as F
 
 from draftlens.functions.normal import with_normal_quantile
 from draftlens.operators import normalize as N
+from draftlens.storage import ensure_checkpoint_dir
 
 KEYS = ["r", "f"]
 METHOD_ORDER = ["order_quantile", "box_cox", "yeo_johnson", *N.FIXED_METHODS]
 
 
 def fold_counts(df: DataFrame, value: str, folds: int = 10, repeats: int = 5, seed: int = 0) -> DataFrame:
-    """``(r, f, v, train_c, test_c)``: per repeat and fold, the training and held-out row counts of
-    every distinct finite value."""
+    """``(r, f, b, v, train_c, test_c)``: per repeat and fold, the training and held-out row counts of
+    every distinct finite value, and the number of the range that the value is in."""
     finite = N.finite_values(df, value)
     row_key = F.xxhash64(*[F.col(c) for c in df.columns], F.lit(seed))
     assigned = finite.select(
@@ -40,14 +43,17 @@ def fold_counts(df: DataFrame, value: str, folds: int = 10, repeats: int = 5, se
         F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("r"),
     ).select("v", "r", F.pmod(F.xxhash64("__k", "r"), F.lit(folds)).cast("int").alias("f"))
     per_fold = assigned.groupBy("r", "f", "v").agg(F.count(F.lit(1)).alias("test_c"))
-    totals = N.value_counts(df, value)
+    ensure_checkpoint_dir(df.sparkSession)
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Kept, since the bounds of the ranges come from a sample.
+    totals = N.value_counts(df, value).repartitionByRange(ranges, "v").withColumn("b", F.spark_partition_id()).checkpoint()
     splits = [F.struct(F.lit(r).alias("r"), F.lit(f).alias("f")) for r in range(repeats) for f in range(folds)]
-    expanded = totals.select("v", "c", F.explode(F.array(*splits)).alias("__s")).select(
-        F.col("__s.r").alias("r"), F.col("__s.f").alias("f"), "v", "c"
+    expanded = totals.select("b", "v", "c", F.explode(F.array(*splits)).alias("__s")).select(
+        F.col("__s.r").alias("r"), F.col("__s.f").alias("f"), "b", "v", "c"
     )
     joined = expanded.join(per_fold, ["r", "f", "v"], "left")
     return joined.select(
-        "r", "f", "v",
+        "r", "f", "b", "v",
         (F.col("c") - F.coalesce(F.col("test_c"), F.lit(0))).alias("train_c"),
         F.coalesce(F.col("test_c"), F.lit(0)).alias("test_c"),
     )
@@ -58,9 +64,12 @@ def _grouped_moments(cv: DataFrame, exprs: dict[str, Column], weight: str = "tra
     ``<name>_mean`` and ``<name>_sd``. Centred second pass, so large means do not cancel."""
     w = F.col(weight)
     first = cv.groupBy(*KEYS).agg(
-        F.sum(w).alias("n"), *[F.sum(w * e).alias(f"{name}_s") for name, e in exprs.items()]
+        F.sum(w).alias("n"),
+        *[F.sum(w * e).alias(f"{name}_s") for name, e in exprs.items()],
+        *[(F.min(e) < F.max(e)).cast("int").alias(f"{name}_spread") for name, e in exprs.items()],
     )
-    means = first.select(*KEYS, "n", *[(F.col(f"{name}_s") / F.col("n")).alias(f"{name}_mean") for name in exprs])
+    means = first.select(*KEYS, "n", *[(F.col(f"{name}_s") / F.col("n")).alias(f"{name}_mean") for name in exprs],
+                         *[f"{name}_spread" for name in exprs])
     with_means = cv.join(F.broadcast(means), KEYS)
     second = with_means.groupBy(*KEYS).agg(
         *[F.sum(w * F.pow(e - F.col(f"{name}_mean"), 2)).alias(f"{name}_ss") for name, e in exprs.items()]
@@ -68,7 +77,7 @@ def _grouped_moments(cv: DataFrame, exprs: dict[str, Column], weight: str = "tra
     return means.join(second, KEYS).select(
         *KEYS, "n",
         *[F.col(f"{name}_mean") for name in exprs],
-        *[F.sqrt(F.col(f"{name}_ss") / (F.col("n") - F.lit(1))).alias(f"{name}_sd") for name in exprs],
+        *[(F.sqrt(F.try_divide(f"{name}_ss", F.col("n") - F.lit(1))) * F.col(f"{name}_spread")).alias(f"{name}_sd") for name in exprs],
     )
 
 
@@ -103,7 +112,7 @@ def _fixed_held_out(cv: DataFrame) -> DataFrame:
 def _grouped_exponents(train: DataFrame, transform, jacobian: str) -> DataFrame:
     """Per (r, f): the exponent maximizing the profile log-likelihood of the training values.
 
-    ``train`` holds ``r, f, v, train_c`` and the per-fold ``n`` and ``jacobian`` columns. Each round
+    ``train`` holds ``r, f, v, train_c`` and the per-fold ``n``, ``centre`` and ``jacobian`` columns. Each round
     scores a grid per fold in one aggregation, then narrows every fold's grid around its best point.
     """
     spark = train.sparkSession
@@ -119,24 +128,20 @@ def _grouped_exponents(train: DataFrame, transform, jacobian: str) -> DataFrame:
             "r int, f int, lo double, step double",
         )
         grid = train.join(F.broadcast(params), KEYS).select(
-            *KEYS, "v", "train_c", "n", jacobian, "lo", "step",
+            *KEYS, "v", "train_c", "n", "centre", jacobian, "lo", "step",
             F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"),
         ).withColumn("lam", F.col("lo") + F.col("step") * F.col("i"))
-        y = transform(F.col("v"), F.col("lam"))
+        s1, s2 = N.centred_sums(transform, F.col("v"), F.col("lam"), F.col("centre"), F.col("train_c"))
         sums = grid.groupBy(*KEYS, "lam").agg(
             F.first("n").alias("n"), F.first(jacobian).alias("jac"),
-            F.sum(F.col("train_c") * y).alias("s1"), F.sum(F.col("train_c") * y * y).alias("s2"),
+            s1.alias("s1"), s2.alias("s2"),
         ).collect()
         scored: dict[tuple[int, int], tuple] = {}
         for row in sums:
-            if row["s1"] is None or row["s2"] is None:
+            likelihood = N.profile_likelihood(row["lam"], row["n"], row["s1"], row["s2"], row["jac"])
+            if likelihood is None:
                 continue
-            n = row["n"]
-            mean = row["s1"] / n
-            var = row["s2"] / n - mean * mean
-            if not (var > 0) or math.isinf(var):
-                continue
-            cand = (-0.5 * n * math.log(var) + (row["lam"] - 1.0) * row["jac"], -abs(row["lam"]), row["lam"])
+            cand = (likelihood, -abs(row["lam"]), row["lam"])
             key = (row["r"], row["f"])
             if key not in scored or cand > scored[key]:
                 scored[key] = cand
@@ -160,9 +165,12 @@ def _power_held_out(cv: DataFrame, method: str) -> DataFrame:
     """Held-out values of Box-Cox or Yeo-Johnson, fitted per fold on the training values."""
     if method == "box_cox":
         base = cv.where(F.col("v") > 0)
-        shifted = base.withColumn("x", F.col("v"))
+        # Any common scale leaves the exponents alone; the geometric mean keeps powers of large values apart.
+        logs = base.agg(F.sum(F.col("test_c") * F.log("v")) / F.sum("test_c")).first()[0]
+        shifted = base.withColumn("x", F.col("v") / F.lit(math.exp(logs or 0.0)))
         fold_stats = shifted.where(F.col("train_c") > 0).groupBy(*KEYS).agg(
-            F.sum("train_c").alias("n"), F.sum(F.col("train_c") * F.log("x")).alias("jac")
+            F.sum("train_c").alias("n"), F.sum(F.col("train_c") * F.log("x")).alias("jac"),
+            (F.sum(F.col("train_c") * F.col("x")) / F.sum("train_c")).alias("centre"),
         )
         transform = N.box_cox
     else:
@@ -173,10 +181,11 @@ def _power_held_out(cv: DataFrame, method: str) -> DataFrame:
         fold_stats = shifted.where(F.col("train_c") > 0).groupBy(*KEYS).agg(
             F.sum("train_c").alias("n"),
             F.sum(F.col("train_c") * F.signum("x") * F.log1p(F.abs("x"))).alias("jac"),
+            F.lit(0.0).alias("centre"),
         )
         transform = N.yeo_johnson
     train = shifted.where(F.col("train_c") > 0).join(F.broadcast(fold_stats), KEYS).select(
-        *KEYS, F.col("x").alias("v"), "train_c", "n", "jac"
+        *KEYS, F.col("x").alias("v"), "train_c", "n", "jac", "centre"
     )
     lams = _grouped_exponents(train, transform, "jac")
     fitted = shifted.join(F.broadcast(lams), KEYS).withColumn("y", transform(F.col("x"), F.col("lam")))
@@ -190,24 +199,38 @@ def _power_held_out(cv: DataFrame, method: str) -> DataFrame:
 
 def _order_quantile_held_out(cv: DataFrame) -> DataFrame:
     """Held-out ordered-quantile values: the training normal score of the value, interpolated
-    between training neighbours where the training part lacks it."""
-    by_fold = Window.partitionBy(*KEYS)
-    ordered = by_fold.orderBy("v")
-    before = F.coalesce(
-        F.sum("train_c").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    between the nearest training values where the training part lacks it.
+
+    Windows hold one range of one fold. What they need from other ranges is one row per range: how many
+    training rows it has, and its first and last training value.
+    """
+    in_range = Window.partitionBy(*KEYS, "b").orderBy("v")
+    ranges = Window.partitionBy(*KEYS).orderBy("b")
+    earlier, later = ranges.rowsBetween(Window.unboundedPreceding, -1), ranges.rowsBetween(1, Window.unboundedFollowing)
+    totals = cv.groupBy(*KEYS, "b").agg(F.sum("train_c").alias("rows")).select(
+        *KEYS, "b",
+        F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("rows_before"),
+        F.sum("rows").over(Window.partitionBy(*KEYS)).alias("n"),
     )
-    n = F.sum("train_c").over(by_fold)
+    before = F.col("rows_before") + F.sum("train_c").over(in_range) - F.col("train_c")
     avg_rank = before + (F.col("train_c") + F.lit(1)) / F.lit(2.0)
-    ranked = cv.select(*KEYS, "v", "train_c", "test_c", ((avg_rank - F.lit(0.5)) / n).alias("__p"))
-    scored = with_normal_quantile(ranked, F.col("__p"), "__z").select(
-        *KEYS, "v", "train_c", "test_c", F.when(F.col("train_c") > 0, F.col("__z")).alias("z")
+    ranked = cv.join(totals, [*KEYS, "b"]).select(
+        *KEYS, "b", "v", "train_c", "test_c", F.try_divide(avg_rank - F.lit(0.5), "n").alias("__p")
+    )
+    point = F.when(F.col("train_c") > 0, F.struct(F.col("v").alias("x"), F.col("__z").alias("y")))
+    scored = with_normal_quantile(ranked, F.col("__p"), "__z").select(*KEYS, "b", "v", "test_c", point.alias("point"))
+    borders = scored.groupBy(*KEYS, "b").agg(F.min("point").alias("first"), F.max("point").alias("last")).select(
+        *KEYS, "b",
+        F.last("last", ignorenulls=True).over(earlier).alias("below"),
+        F.first("first", ignorenulls=True).over(later).alias("above"),
+    )
+    lower = F.last("point", ignorenulls=True).over(in_range.rowsBetween(Window.unboundedPreceding, -1))
+    upper = F.first("point", ignorenulls=True).over(in_range.rowsBetween(1, Window.unboundedFollowing))
+    near = scored.join(borders, [*KEYS, "b"]).select(
+        "*", F.coalesce(lower, "below").alias("lo"), F.coalesce(upper, "above").alias("hi")
     )
-    point = F.when(F.col("z").isNotNull(), F.struct(F.col("v").alias("x"), F.col("z").alias("y")))
-    lower = F.last(point, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    upper = F.first(point, ignorenulls=True).over(ordered.rowsBetween(1, Window.unboundedFollowing))
-    with_nb = scored.select("*", lower.alias("lo"), upper.alias("hi"))
     interpolated = (
-        F.when(F.col("z").isNotNull(), F.col("z"))
+        F.when(F.col("point").isNotNull(), F.col("point.y"))
         .when(F.col("lo").isNull(), F.col("hi.y"))
         .when(F.col("hi").isNull(), F.col("lo.y"))
         .otherwise(
@@ -215,7 +238,7 @@ def _order_quantile_held_out(cv: DataFrame) -> DataFrame:
             + (F.col("hi.y") - F.col("lo.y")) * (F.col("v") - F.col("lo.x")) / (F.col("hi.x") - F.col("lo.x"))
         )
     )
-    return with_nb.where(F.col("test_c") > 0).select(
+    return near.where(F.col("test_c") > 0).select(
         *KEYS, F.lit("order_quantile").alias("method"), F.col("test_c").alias("c"), interpolated.alias("value")
     )
 
@@ -243,11 +266,14 @@ def cross_validated_scores(
     cv = fold_counts(df, value, folds, repeats, seed).cache()
     held = held_out_values(cv).cache()
     sizes = held.groupBy("method", *KEYS).agg(F.sum("c").alias("m")).collect()
+    schema = "method string, folds bigint, score double, rank bigint"
+    if not sizes:
+        return spark.createDataFrame([], schema)
     ks = sorted({N.n_classes(int(r["m"])) for r in sizes if r["m"]})
     nd = NormalDist()
     bounds = F.create_map(
         *[x for k in ks for x in (F.lit(k), F.array(*[F.lit(nd.inv_cdf(i / k)) for i in range(1, k)]))]
-    ) if ks else None
+    )
     fold_k = spark.createDataFrame(
         [(r["method"], r["r"], r["f"], int(r["m"]), N.n_classes(int(r["m"]))) for r in sizes if r["m"]],
         "method string, r int, f int, m bigint, k int",
@@ -270,7 +296,7 @@ def cross_validated_scores(
     held.unpersist()
     return spark.createDataFrame(
         [(r["method"], int(r["folds"]), float(r["score"]), i + 1) for i, r in enumerate(order)],
-        "method string, folds bigint, score double, rank bigint",
+        schema,
     )
 
 

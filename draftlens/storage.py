@@ -104,15 +104,6 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a small file appear at ``path`` as a whole or not at all; an existing one is an error."""
-    unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
-    _write_text(spark, unfinished, text)
-    fs, source = _hadoop_fs(spark, unfinished)
-    if path_exists(spark, path) or not fs.rename(source, _hadoop_fs(spark, path)[1]):
-        raise FileExistsError(path)
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     fs, hpath = _hadoop_fs(spark, path)
     stream = fs.open(hpath)
@@ -123,14 +114,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def committed_attempt(spark: SparkSession, stage_dir: str) -> str | None:
-    """The first committed attempt under a stage folder, or ``None`` if the stage never finished."""
-    for name in list_children(spark, stage_dir):
+def committed_attempt(spark: SparkSession, stage_dir: str, newest: bool = False) -> str | None:
+    """The first (or ``newest``) committed attempt under a stage folder, or ``None`` if none ever finished."""
+    names = list_children(spark, stage_dir)
+    for name in reversed(names) if newest else names:
         if name.startswith("attempt-") and path_exists(spark, f"{stage_dir}/{name}/{SUCCESS_MARKER}"):
             return f"{stage_dir}/{name}"
     return None
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, hpath = _hadoop_fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def stage_table(
     spark: SparkSession,
     stage_dir: str,

@@ -6,18 +6,20 @@ the checkpoint folder, so a stopped query restarted with the same folders resume
 
 * snap pages append parsed rows through the file sink, whose commit log makes each micro-batch
   visible exactly once;
-* season versions are merged into the current table inside ``foreachBatch``, rewriting only the
-  seasons a batch touches; one commit record per batch publishes them, so a crash or a replayed
-  batch can neither lose nor double rows;
+* season exports append typed rows through the same sink, and the current version of each player
+  season is worked out on reading, so rows may arrive in any order;
 * consensus grades keep, in the stream's state store, one count per (class, grade value). That
   state is bounded by classes times the grade scale, whatever the number of grade rows, and each
-  batch rewrites the small consensus table from the full counts, so late rows always count.
+  batch writes the small consensus table anew from the full counts, so late rows always count.
+
+The file sink numbers its batches by checkpoint and skips numbers it has seen. So each new checkpoint
+writes to a folder of its own inside the table, and a table can be continued by a new stream.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable
+import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,10 +30,9 @@ from draftlens.functions.grades import band_letter, rename_franchise
 from draftlens.operators.joins import left_join_null_safe
 from draftlens.plans import pages as P
 from draftlens.plans import seasons as S
-from draftlens.sources.tables import SCHEMAS
-from draftlens.storage import list_children, new_attempt_name, publish_text, read_text
+from draftlens.sources.tables import PLAYER_SEASONS, SCHEMAS
+from draftlens.storage import committed_attempt, list_children, make_folder, new_attempt_name, path_exists
 
-SNAP_STREAM_COLUMNS = ["page_id", "season", "player", "team", "off_snaps", "def_snaps", "st_snaps"]
 CONSENSUS_STREAM_COLUMNS = ["year", "team", "number", "letter"]
 
 
@@ -47,6 +48,35 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
+# Appended tables ----------------------------------------------------------------------------------
+
+def _sink_folder(spark: SparkSession, table: str, checkpoint: str) -> str:
+    """The folder inside ``table`` for the rows of one checkpoint; a checkpoint without progress gets a new one."""
+    name = f"stream-{hashlib.sha256(checkpoint.rstrip('/').encode()).hexdigest()[:16]}"
+    earlier = [c for c in list_children(spark, table) if c.startswith(name)]
+    if earlier and path_exists(spark, f"{checkpoint}/metadata"):
+        return f"{table}/{earlier[-1]}"
+    folder = f"{table}/{name}-{len(earlier):06d}"
+    make_folder(spark, folder)
+    return folder
+
+
+def _append_stream(rows: DataFrame, table: str, checkpoint: str, partition_by: str, available_now: bool) -> StreamingQuery:
+    writer = (
+        rows.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .partitionBy(partition_by)
+        .outputMode("append")
+    )
+    return _trigger(writer, available_now).start(_sink_folder(rows.sparkSession, table, checkpoint))
+
+
+def _read_appended(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The rows that all streams into ``table`` have committed."""
+    parts = [spark.read.schema(schema).parquet(f"{table}/{c}") for c in list_children(spark, table) if c.startswith("stream-")]
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], schema)).select(*schema.fieldNames())
+
+
 # Snap pages ---------------------------------------------------------------------------------------
 
 def start_snap_page_stream(
@@ -55,83 +85,32 @@ def start_snap_page_stream(
     """Parse arriving snap-count pages exactly as the batch job does and append the rows to
     ``table``, partitioned by season."""
     rows = P.snap_page_rows(pages).select(*P.SNAP_PAGE_COLUMNS)
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("season")
-        .outputMode("append")
-    )
-    return _trigger(writer, available_now).start(table)
+    return _append_stream(rows, table, checkpoint, "season", available_now)
 
 
 def read_snap_page_table(spark: SparkSession, table: str) -> DataFrame:
     """The rows the snap page stream has committed, with season read back as text."""
     counts = {"page_id", "total_snaps", "off_snaps", "def_snaps", "st_snaps"}
     schema = ", ".join(f"{c} {'bigint' if c in counts else 'string'}" for c in P.SNAP_PAGE_COLUMNS)
-    return spark.read.schema(schema).parquet(table).select(*P.SNAP_PAGE_COLUMNS)
+    return _read_appended(spark, table, StructType.fromDDL(schema))
 
 
 # Season versions ----------------------------------------------------------------------------------
 
-def _last_commit(spark: SparkSession, table: str) -> dict | None:
-    """The newest commit record of a season table: its number, batch, schema and folder per season."""
-    names = [n for n in list_children(spark, f"{table}/commits") if n.endswith(".json")]
-    return json.loads(read_text(spark, f"{table}/commits/{names[-1]}")) if names else None
-
-
-def _read_seasons(spark: SparkSession, commit: dict, seasons: Iterable[str]) -> DataFrame:
-    schema = StructType.fromJson(commit["schema"])
-    folders = sorted(commit["seasons"][s] for s in seasons)
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-
-
-def merge_season_batch(batch: DataFrame, table: str, batch_id: int | None = None) -> None:
-    """Merge one batch of exported season rows into the current table at ``table``.
-
-    Only the seasons present in the batch are read, merged and written, each to a new folder. One
-    commit record then names the folder of every season, so readers see the table before or after
-    the batch, and a crash in between leaves the old table whole. A batch that was committed before
-    is skipped when it is replayed. Folders of earlier versions stay until they are cleaned up.
-    """
-    spark = batch.sparkSession
-    last = _last_commit(spark, table)
-    if last and batch_id is not None and last["batch"] is not None and last["batch"] >= batch_id:
-        return
-    season = F.coalesce(F.col("year").cast("string"), F.lit("none"))
-    arriving = S.typed_seasons([batch])
-    touched = [r.season for r in arriving.select(season.alias("season")).distinct().collect()]
-    known = last["seasons"] if last else {}
-    if last:
-        arriving = arriving.unionByName(_read_seasons(spark, last, [s for s in touched if s in known]))
-    version = f"{table}/versions/{new_attempt_name()}"
-    S.current_seasons(arriving).withColumn("season", season).write.partitionBy("season").parquet(version)
-    number = last["number"] + 1 if last else 0
-    commit = {
-        "number": number,
-        "batch": batch_id,
-        "schema": arriving.schema.jsonValue(),
-        "seasons": {**known, **{s: f"{version}/season={s}" for s in touched}},
-    }
-    publish_text(spark, f"{table}/commits/{number:012d}.json", json.dumps(commit))
-
-
 def start_season_version_stream(
     seasons: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the current player-season table at ``table`` up to date as exports arrive."""
-    writer = (
-        seasons.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: merge_season_batch(batch, table, batch_id))
-    )
-    return _trigger(writer, available_now).start()
+    """Append arriving exports of player seasons to ``table`` as typed rows, partitioned by season."""
+    return _append_stream(S.typed_seasons([seasons]), table, checkpoint, "year", available_now)
 
 
 def read_current_seasons(spark: SparkSession, table: str) -> DataFrame:
-    """The season table as of its last committed batch."""
-    commit = _last_commit(spark, table)
-    if commit is None:
-        raise FileNotFoundError(f"no committed season table at {table}")
-    return _read_seasons(spark, commit, commit["seasons"])
+    """The current version of each player season among all committed rows.
+
+    A filter on ``year`` reads only the folders of those seasons.
+    """
+    typed = S.typed_seasons([spark.createDataFrame([], PLAYER_SEASONS)]).schema
+    return S.current_seasons(_read_appended(spark, table, typed))
 
 
 # Consensus grades ---------------------------------------------------------------------------------
@@ -172,10 +151,13 @@ def consensus_from_counts(counts: DataFrame) -> DataFrame:
 def start_consensus_stream(
     grades: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the consensus table at ``table`` current as grade rows arrive, in any order."""
+    """Keep the consensus table at ``table`` current as grade rows arrive, in any order.
+
+    Each batch writes the small table to a new folder, so readers always find a whole one.
+    """
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        consensus_from_counts(batch).write.mode("overwrite").parquet(table)
+        consensus_from_counts(batch).write.parquet(f"{table}/{new_attempt_name()}")
 
     writer = (
         grade_value_counts(grades).writeStream.outputMode("complete")
@@ -183,3 +165,11 @@ def start_consensus_stream(
         .foreachBatch(write)
     )
     return _trigger(writer, available_now).start()
+
+
+def read_consensus_table(spark: SparkSession, table: str) -> DataFrame:
+    """The consensus grades as of the last finished batch."""
+    newest = committed_attempt(spark, table, newest=True)
+    if newest is None:
+        raise FileNotFoundError(f"no finished consensus table at {table}")
+    return spark.read.parquet(newest).select(*CONSENSUS_STREAM_COLUMNS)

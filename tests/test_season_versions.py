@@ -1,22 +1,19 @@
-"""Season rows that differ anywhere are kept, and an interrupted merge can be replayed; made-up rows."""
+"""Season rows that differ anywhere are kept, and other results on small made-up rows."""
 
 from __future__ import annotations
 
 import datetime
-import tempfile
 
 import pytest
 from conftest import ODD_DIR, rows_of
 from pyspark.sql import functions as F
 from test_worked_examples import season_rows
 
-from draftlens.operators.distributions import density_by_group
 from draftlens.operators.normalize_cv import METHOD_ORDER, best_method
 from draftlens.plans import grades as G
 from draftlens.plans import seasons as S
 from draftlens.plans import snaps as SN
 from draftlens.sources.tables import read_table
-from draftlens.streaming import jobs as J
 
 OLD, NEW = datetime.datetime(2020, 1, 1), datetime.datetime(2020, 6, 1)
 
@@ -36,23 +33,6 @@ def test_current_rows_of_odd_tables(spark):
     assert S.current_seasons(typed).count() == 12003
 
 
-def test_interrupted_merge_is_replayed(spark, monkeypatch):
-    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/current"
-    first = season_rows(spark, [_row(2015.0, OLD, av=3.0), _row(2016.0, OLD, av=1.0), _row(None, OLD, av=9.0)])
-    second = season_rows(spark, [_row(2015.0, av=5.0)])
-    J.merge_season_batch(first, table, 0)
-    before = rows_of(J.read_current_seasons(spark, table))
-    with monkeypatch.context() as broken:
-        broken.setattr(J, "publish_text", lambda *_: (_ for _ in ()).throw(OSError("stopped before the commit")))
-        with pytest.raises(OSError):
-            J.merge_season_batch(second, table, 1)
-    assert rows_of(J.read_current_seasons(spark, table)) == before
-    for _ in range(2):
-        J.merge_season_batch(second, table, 1)
-    whole = S.current_seasons(S.typed_seasons([first.unionByName(second)]))
-    assert rows_of(J.read_current_seasons(spark, table)) == rows_of(whole)
-
-
 def test_missing_year_is_no_season(spark):
     raw = season_rows(spark, [_row(2015.0), _row(None)])
     assert S.player_career_summary(S.current_seasons(S.typed_seasons([raw]))).first().n_seasons == 1
@@ -65,12 +45,6 @@ def test_empty_names_count_in_estimates(spark):
     assert SN.team_player_count(players).first().n_players == 3
 
 
-def test_constant_grades_have_no_density(spark):
-    grades = spark.createDataFrame([("a", "x", 2.0)] * 3 + [("b", "y", 1.0), ("b", "y", 3.0)], "team string, division string, number double")
-    rows = density_by_group(grades, "number", "team", "division", points=8).collect()
-    assert {r.team: r.density is None for r in rows} == {"a": True, "b": False} and len(rows) == 16
-
-
 def test_traded_players_need_two_teams_in_one_unit(spark):
     schema = "pbp_name string, team string, snap_type string"
     rows = [("a", "T1", "off"), ("a", "T2", "off"), ("b", "T1", "off"), ("b", "T2", "def")]

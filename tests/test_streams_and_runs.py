@@ -3,6 +3,7 @@ the same tables as a clean run."""
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of
+from test_worked_examples import season_rows
 from draftlens.plans import grades as G
 from draftlens.plans import pages as P
 from draftlens.plans import seasons as S
@@ -50,24 +52,38 @@ def test_season_version_stream_equals_batch(spark, small_dir):
     assert rows_of(streamed) == rows_of(batch.select(*streamed.columns))
 
 
-def test_late_and_older_versions(spark):
-    # Made-up season rows: a correction, then an older version arriving after it.
-    from test_worked_examples import season_rows
-    import datetime
+def _arrive(spark, rows, base, wave, start, table, checkpoint):
+    """Stream one wave of rows from a folder of its own."""
+    rows.write.parquet(f"{base}/in-{wave}")
+    start(J.read_table_stream(spark, f"{base}/in-{wave}", "player_seasons"), table, checkpoint).awaitTermination()
 
-    t1, t2 = datetime.datetime(2020, 1, 1), datetime.datetime(2020, 6, 1)
-    base = _scratch() + "/current"
-    first = season_rows(spark, [dict(fo_master_id="p", year=2015.0, av=3.0, updated_at=t1)])
-    J.merge_season_batch(first, base)
-    J.merge_season_batch(season_rows(spark, [dict(fo_master_id="p", year=2015.0, av=5.0, updated_at=t2)]), base)
-    J.merge_season_batch(first, base)
-    got = [(r["av"], r["updated_at"]) for r in J.read_current_seasons(spark, base).collect()]
-    assert got == [(5.0, t2)]
+
+def test_late_and_older_versions_from_new_streams(spark):
+    # Made-up season rows: a correction, then an older version arriving after it, each with a new checkpoint.
+    old, new = datetime.datetime(2020, 1, 1), datetime.datetime(2020, 6, 1)
+    first = [dict(year=2015.0, av=3.0, updated_at=old), dict(year=2016.0, av=1.0, updated_at=old), dict(year=None, av=9.0, updated_at=old)]
+    second = [dict(year=2015.0, av=5.0, updated_at=new)]
+    base = _scratch()
+    for wave, rows in enumerate((first, second, first)):
+        frame = season_rows(spark, [dict(r, fo_master_id="p") for r in rows])
+        _arrive(spark, frame, base, wave, J.start_season_version_stream, f"{base}/table", f"{base}/cp-{wave}")
+    got = sorted((str(r.year), r.av) for r in J.read_current_seasons(spark, f"{base}/table").collect())
+    assert got == [("2015", 5.0), ("2016", 1.0), ("None", 9.0)]
+
+
+def test_new_checkpoint_continues_a_table(spark, small_dir):
+    seasons = read_table(spark, small_dir, "player_seasons")
+    half = F.pmod(F.xxhash64("fo_master_id"), F.lit(2))
+    base = _scratch()
+    for wave in range(2):
+        _arrive(spark, seasons.where(half == wave), base, wave, J.start_season_version_stream, f"{base}/table", f"{base}/cp-{wave}")
+    streamed = J.read_current_seasons(spark, f"{base}/table")
+    assert rows_of(streamed) == rows_of(S.current_seasons(S.typed_seasons([seasons])).select(*streamed.columns))
 
 
 def test_consensus_stream_equals_batch(spark, small_dir):
     table = _run_waves(spark, small_dir, "draft_grades", J.start_consensus_stream)
-    streamed = spark.read.parquet(table).select(*J.CONSENSUS_STREAM_COLUMNS)
+    streamed = J.read_consensus_table(spark, table)
     prepared = G.prepare_grades(G.loaded_grades(read_table(spark, small_dir, "draft_grades")),
                                 read_table(spark, small_dir, "teams"))
     batch = G.consensus_rows(prepared).select(*J.CONSENSUS_STREAM_COLUMNS)

@@ -129,7 +129,7 @@ def test_normalization_and_density(spark):
     assert [round(z[v], 6) for v in (1.0, 2.0, 3.0, 4.0)] == [-1.281552, -0.253347, 0.524401, 1.281552]
     pr = sorted((r["number"], r["pr"]) for r in percent_rank_column(df, "number", "pr").collect() if r["number"])
     assert [p for _, p in pr] == [0.0, 0.25, 0.25, 0.75, 1.0]
-    st = spread_stats(df, "number").select("*", bandwidth_expr(F.col("sd"), F.col("iqr"), F.col("n")).alias("h")).first()
+    st = spread_stats(df, "number").select("*", bandwidth_expr(F.col("sd"), F.col("iqr"), F.col("n"), F.col("lo")).alias("h")).first()
     assert st["mean"] == pytest.approx(2.4) and st["sd"] == pytest.approx(1.140175, abs=1e-6)
     assert st["h"] == pytest.approx(0.486792, abs=1e-6)
     counts = df.where("number is not null").groupBy(F.col("number").alias("v")).count().select(
