@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType, StructType
+from tokenizers import Tokenizer
 
 from draftlens.llm.textbytes import release_memory
 
@@ -29,6 +30,8 @@ _NEVER = np.int64(1 << 40)
 #: Encoded pieces of text that a task keeps.
 _CACHED_PIECES = 600_000
 _ROWS_OUT = 500
+#: Characters beyond the widespread alphabets, on whose case, accents and kind Unicode versions may differ.
+_UNCOMMON = regex.compile(r"[^\0-\u0587\u05D0-\u05EA\u0620-\u064A\u0904-\u0939\u1E00-\u20BF\u2100-\u214F\u3000-\u30FF\u4E00-\u9FEF\uAC00-\uD7A3\uFF01-\uFF5E\U0001F300-\U0001F64F]")
 
 
 def _byte_letters() -> list[str]:
@@ -80,16 +83,25 @@ class WordTokenizer:
         pattern = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.word_pattern = regex.compile(pattern["pattern"]["Regex"])
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.cache: dict[str, tuple[bytes, bytes]] = {}
+        #: The description's own folding and splitting, without its vocabulary.
+        self.rules = Tokenizer.from_str(json.dumps({**spec, "added_tokens": [], "model": {**spec["model"], "vocab": {}, "merges": []}}))
+        self.byte_of = {letter: b for b, letter in enumerate(self.letters)}
+        self.cache: dict[str | tuple[str], bytes] = {}
 
-    def split(self, text: str) -> list[str]:
-        """The text's pieces between spaces and line breaks, folded; special tokens are pieces of their own."""
+    def split(self, text: str) -> list[str | tuple[str]]:
+        """The text's pieces between spaces and line breaks, folded; special tokens are pieces of their own.
+
+        Parts with uncommon characters are folded and cut by the description's own rules. Each of their words
+        is a tuple of one.
+        """
         if not any(s in text for s in self.special):
             return self._fold(text)
         return [p for part in self.special_pattern.split(text) for p in ([part] if part in self.special else self._fold(part))]
 
-    @staticmethod
-    def _fold(text: str) -> list[str]:
+    def _fold(self, text: str) -> list[str | tuple[str]]:
+        if not text.isascii() and _UNCOMMON.search(text):
+            cut = self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(text))
+            return [(bytes(map(self.byte_of.__getitem__, letters)).decode(),) for letters, _ in cut]
         # Lower-casing is per character here: a capital sigma never becomes the final form.
         folded = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         return folded.replace("\n", " ").split(" ")
@@ -183,7 +195,7 @@ class WordTokenizer:
         split = [self.split(t) for t in texts]
         used = set().union(*split)
         new = list(used - self.cache.keys())
-        words = [[p] if p in self.special else self.word_pattern.findall(p) for p in new]
+        words = [p if isinstance(p, tuple) else [p] if p in self.special else self.word_pattern.findall(p) for p in new]
         ids_of = self.encode_words({w for ws in words for w in ws})
         for piece, parts in zip(new, words):
             ids = ids_of[parts[0]] if len(parts) == 1 else [i for w in parts for i in ids_of[w]]

@@ -1,7 +1,8 @@
 """Toxicity scores of documents by a weighted lexicon, matched with an Aho-Corasick automaton.
 
 Texts and lexicon entries are folded alike: look-alike letters of other alphabets and digits or signs
-that stand for letters become one letter, and everything else becomes a space. Entries are whole words
+that stand for letters become one letter, and whatever lies between words becomes one space. Signs stand
+for letters only where more of a word follows, so an exclamation mark after a word ends it. Entries are whole words
 or word beginnings that are much more frequent in toxic documents; their weights are log odds. Phrases
 in which an entry is harmless are exceptions and take its weight back. A logistic curve turns the total
 weight, by itself and in proportion to the text's length, into a score.
@@ -34,6 +35,8 @@ _LOOKALIKES = dict(zip("аеорсухіјѕԁԛԝһӏΑαΒΕεΖΗΙιΚκΜΝ
 _LOOKALIKE = re.compile("[" + "".join(_LOOKALIKES) + "！-～​-‍­]")
 #: Digits and signs that stand for letters; i, l and 1 are told apart nowhere.
 _SUBSTITUTES = dict(zip("013456789@$!|l", "oieasbtbgasiii"))
+#: Runs of such signs that end a word or stand alone, and bars before a word.
+_OUTER_SIGNS = re.compile(r"(?<![@$!|])[@$!|]++(?![^\W_])|(?<![^\W_@$!|])\|++")
 _FOLDED = bytearray(b" " * 128 + bytes(range(128, 256)))
 for _c in "abcdefghijklmnopqrstuvwxyz":
     _FOLDED[ord(_c)] = _FOLDED[ord(_c.upper())] = ord(_SUBSTITUTES.get(_c, _c))
@@ -49,9 +52,10 @@ def _plain(match: re.Match) -> str:
 
 
 def fold(text: str | None) -> str:
-    """Lower-case words of one alphabet, with a space at both ends."""
-    text = _LOOKALIKE.sub(_plain, (text or "").lower())
-    return f" {text.encode('utf-8', 'replace').translate(_FOLDED).decode()} "
+    """Lower-case words of one alphabet, with single spaces between them and at both ends."""
+    text = _OUTER_SIGNS.sub(" ", _LOOKALIKE.sub(_plain, (text or "").lower()))
+    words = text.encode("utf-8", "replace").translate(_FOLDED).decode().split()
+    return f" {' '.join(words)} "
 
 
 @dataclass
