@@ -247,9 +247,9 @@ def grader_predictive_power(graded: DataFrame, min_rows: int = PREDICTIVE_MIN_RO
     """Graders ranked by the rank correlation of their grades with later value per pick."""
     per_author = _rank_correlations(_graded_rows(graded), ["author"], min_rows)
     order = key_ranks(per_author, ["spearman", "author"], [True, False]).select(
-        "spearman", "author", (F.col("rows_before") + F.lit(1)).alias("rank")
+        "author", (F.col("rows_before") + F.lit(1)).alias("rank")
     )
-    return left_join_null_safe(per_author, order, ["spearman", "author"]).select(
+    return left_join_null_safe(per_author, order, ["author"]).select(
         "author", "n", "pearson", "spearman", "rank"
     )
 

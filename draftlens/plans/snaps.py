@@ -144,19 +144,15 @@ def team_totals(prepared: DataFrame) -> DataFrame:
 
 def share_repairs(prepared: DataFrame) -> DataFrame:
     """Per team, season and unit: 0% shares with plays that were repaired or left missing."""
-    df = _with_team_stats(prepared)
-    longs = []
-    for u in UNITS:
-        zero_with_plays = (F.col(share_col(u)) == F.lit(0.0)) & (F.col(count_col(u)) > F.lit(0))
-        longs.append(
-            df.where(zero_with_plays).select(
-                "team",
-                "season",
-                F.lit(u).alias("unit"),
-                (F.col(f"__max_share_{u}") == F.lit(0.0)).alias("__repaired"),
-            )
+    units = [
+        F.struct(
+            F.lit(u).alias("unit"),
+            ((F.col(share_col(u)) == F.lit(0.0)) & (F.col(count_col(u)) > F.lit(0))).alias("found"),
+            (F.col(f"__max_share_{u}") == F.lit(0.0)).alias("__repaired"),
         )
-    stacked = longs[0].unionByName(longs[1]).unionByName(longs[2])
+        for u in UNITS
+    ]
+    stacked = _with_team_stats(prepared).select("team", "season", F.inline(F.array(*units))).where("found")
     return stacked.groupBy("team", "season", "unit").agg(
         F.count(F.when(F.col("__repaired"), 1)).alias("repaired"),
         F.count(F.when(~F.col("__repaired"), 1)).alias("left_missing"),

@@ -96,7 +96,8 @@ class StudyInputs:
         return G.prepare_grades(self.loaded_grades(), self.teams)
 
     def consensus_grades(self) -> DataFrame:
-        return G.consensus_grades(self.prepared_grades())
+        """Grades and consensus, from prepared grades that are written once, as both parts read them."""
+        return G.consensus_grades(write_table(self.prepared_grades(), job_output_path(self.spark, "grades_prepared")))
 
     # Classes
     def priced_seasons(self) -> DataFrame:
