@@ -33,7 +33,7 @@ FEWEST_CLASSES = 32
 FREQUENT_WORDS = 480
 VECTOR = 16
 _NOISE = 64
-_CLASS_NOISE = 4
+_CLASS_NOISE = 2
 _BATCH = 8192
 _BUCKET_WORDS = 1 << 20
 _SCORED_AT_ONCE = 8192
@@ -196,7 +196,7 @@ class LogBilinear:
         step = -1 / (1 + np.exp(-np.clip(margin, -30, 30)))
         step[:, 0] += 1
         step = (step / len(member)).astype(np.float32)
-        order = np.argsort(places.ravel(), kind="stable")
+        order = np.argsort(places.ravel())
         rows, first = np.unique(places.ravel()[order], return_index=True)
         vectors = np.add.reduceat((step[:, :, None] * guess[:, None]).reshape(-1, VECTOR)[order], first, axis=0)
         for values, past, gradient in (
@@ -237,7 +237,7 @@ class ClassNoise:
 
 def _sum_rows(rows: np.ndarray, steps: np.ndarray, n: int) -> np.ndarray:
     """The sum of the steps of each of ``n`` rows."""
-    order = np.argsort(rows, kind="stable")
+    order = np.argsort(rows)
     used, first = np.unique(rows[order], return_index=True)
     total = np.zeros((n, steps.shape[1]), np.float32)
     total[used] = np.add.reduceat(steps[order], first, axis=0)
