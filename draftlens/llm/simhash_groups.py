@@ -1,11 +1,13 @@
 """Near-duplicate groups by SimHash, with a grid join over counts of set bits.
 
-A fingerprint's 64 bits are cut into 16 segments of 4, and each segment is replaced by its number of
+A fingerprint's 64 bits are cut into short segments, and each segment is replaced by its number of
 set bits. The Manhattan distance of two such vectors is never more than the number of differing bits,
-so it can rule pairs out. If two fingerprints differ in at most ``r`` bits, then either the first 8
-segments are within ``r // 2`` of each other or the last 8 within ``r - r // 2 - 1``. Each half is a
+so it can rule pairs out. If two fingerprints differ in at most ``r`` bits, then either the first half
+of the segments is within ``r // 2`` of the other's or the last half within ``r - r // 2 - 1``. Each half is a
 grid: every fingerprint sits in one cell and probes the cells within that range, and the real bit
-distance is checked for those that meet.
+distance is checked for those that meet. Segments of 4 bits make few probes, but no more than 5 ** 8
+cells. Corpora with very many fingerprints use segments of 2 bits, which give 3 ** 16 cells and the same
+links.
 
 Only distinct fingerprints are joined, and every task reduces its links to a spanning forest, so
 neither copies nor dense groups ever turn into all their pairs.
@@ -29,6 +31,8 @@ SEED = 42
 _PAIRS_AT_ONCE = 1 << 21
 _SHINGLES_AT_ONCE = 1 << 16
 _BIAS = 0x44444444
+#: From this many distinct fingerprints on, comparing within large cells costs more than probing more cells.
+FINE_GRID_FROM = 1 << 24
 
 
 def text_fingerprint(text: str | None, shingle_words: int) -> int:
@@ -67,18 +71,21 @@ def fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle_word
     return rows.mapInArrow(read, "doc_id bigint, fingerprint bigint, text_hash bigint")
 
 
-def _segment_counts(half: Column) -> Column:
-    """Every 4-bit segment of a 32-bit half replaced by its number of set bits."""
+def _segment_counts(half: Column, segment_bits: int) -> Column:
+    """Every segment of 2 or 4 bits of a 32-bit half replaced by its number of set bits."""
     pairs = half - F.shiftright(half, 1).bitwiseAND(0x55555555)
+    if segment_bits == 2:
+        return pairs
     return pairs.bitwiseAND(0x33333333) + F.shiftright(pairs, 2).bitwiseAND(0x33333333)
 
 
-def _offsets(radius: int) -> list[int]:
-    """One of each two opposite steps of at most ``radius`` in 8 dimensions, as sums of powers of 16."""
-    steps = {(0,) * 8}
+def _offsets(radius: int, segment_bits: int) -> list[int]:
+    """One of each two opposite steps of at most ``radius`` over a half's segments, as differences of cell numbers."""
+    zero = (0,) * (32 // segment_bits)
+    steps = {zero}
     for _ in range(radius):
-        steps |= {s[:i] + (s[i] + d,) + s[i + 1 :] for s in steps for i in range(8) for d in (-1, 1)}
-    return sorted(sum(v * 16**i for i, v in enumerate(s)) for s in steps if s >= (0,) * 8)
+        steps |= {s[:i] + (s[i] + d,) + s[i + 1 :] for s in steps for i in range(len(zero)) for d in (-1, 1)}
+    return sorted({sum(v << segment_bits * i for i, v in enumerate(s)) for s in steps if s >= zero})
 
 
 def _compare_cells(max_bits: int):
@@ -112,19 +119,26 @@ def _compare_cells(max_bits: int):
     return compare
 
 
-def _cell_keys(cell: Column, radius: int) -> Column:
+def _cell_keys(cell: Column, radius: int, segment_bits: int) -> Column:
     """The even key of a fingerprint's own cell and the odd keys of the cells that it probes."""
-    steps = F.lit([0, *[2 * step + 1 for step in _offsets(radius)]]).cast("array<bigint>")
+    steps = F.lit([0, *[2 * step + 1 for step in _offsets(radius, segment_bits)]]).cast("array<bigint>")
     return F.transform(steps, lambda step: cell * 2 + step)
 
 
-def links(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """Links ``a``-``b`` that connect all of the distinct ``fingerprint`` values within ``max_bits`` of each other."""
-    upper = _segment_counts(F.shiftrightunsigned("fingerprint", 32)) + _BIAS
-    lower = _segment_counts(F.col("fingerprint").bitwiseAND(0xFFFFFFFF)) + _BIAS + (1 << 40)
+def links(distinct: DataFrame, max_bits: int, segment_bits: int = 4) -> DataFrame:
+    """Links ``a``-``b`` that connect all of the distinct ``fingerprint`` values within ``max_bits`` of each other.
+
+    ``segment_bits`` is 4 for a coarse grid or 2 for a fine one; both lead to the same components.
+    """
+    upper = _segment_counts(F.shiftrightunsigned("fingerprint", 32), segment_bits) + _BIAS
+    lower = _segment_counts(F.col("fingerprint").bitwiseAND(0xFFFFFFFF), segment_bits) + _BIAS + (1 << 40)
     halves = ((upper, max_bits // 2), (lower, max_bits - max_bits // 2 - 1))
-    rows = [_cell_keys(cell, radius) for cell, radius in halves if radius >= 0]
+    rows = [_cell_keys(cell, radius, segment_bits) for cell, radius in halves if radius >= 0]
     placed = distinct.select(F.explode(F.concat(*rows)).alias("key"), "fingerprint")
+    if segment_bits == 2:
+        # No segment of 2 bits has 3 bits set, so cells that would need it are empty.
+        counts = F.shiftright("key", 1) - _BIAS
+        placed = placed.where(counts.bitwiseAND(F.shiftright(counts, 1)).bitwiseAND(0x55555555) == 0)
     by_cell = placed.repartition(F.shiftright("key", 1)).sortWithinPartitions("key")
     return by_cell.mapInArrow(_compare_cells(max_bits), "a bigint, b bigint")
 
@@ -144,7 +158,8 @@ def near_duplicate_groups(
     ensure_checkpoint_dir(docs.sparkSession)
     marked = fingerprints(docs, id_column, text_column, shingle_words).checkpoint()
     lowest_id = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    joined = lowest_reachable(links(lowest_id.select("fingerprint"), max_bits))
+    segment_bits = 4 if lowest_id.count() < FINE_GRID_FROM else 2
+    joined = lowest_reachable(links(lowest_id.select("fingerprint"), max_bits, segment_bits))
     rooted = lowest_id.join(joined.withColumnRenamed("a", "fingerprint"), "fingerprint", "left").withColumn(
         "root", F.coalesce("b", "fingerprint")
     )
