@@ -20,7 +20,10 @@ from draftlens.storage import job_output_path, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose quality score reaches the threshold. The labelled texts come from ``documents``."""
+    """Documents whose quality score reaches the threshold. The labelled texts come from ``documents``.
+
+    Null texts are scored like empty ones.
+    """
     model = fit_quality_model(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), metadata=["n_chars"])
     scored = score_quality(docs, model, metadata=["n_chars"], output="quality_score")
     return scored.where(F.col("quality_score") >= QUALITY_THRESHOLD).select(*docs.columns)
@@ -43,13 +46,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without any passage of a benchmark item."""
+    """Documents without any passage of a benchmark item. Null and empty texts hold none and stay."""
     marked = mark_benchmark_passages(docs, read_table(spark, folder, "benchmark"))
     return marked.where(F.size("hits") == 0).select(*docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with their packed ``token_ids``, number of tokens and the text that these decode to."""
+    """Documents with their packed ``token_ids``, number of tokens and the text that these decode to.
+
+    Null and empty texts have no tokens and decode to the empty text.
+    """
     encoded = encode_and_decode(docs, tokenizer_description())
     return encoded.withColumn("n_tokens", F.shiftright(F.octet_length("token_ids"), 2).cast("bigint"))
 
