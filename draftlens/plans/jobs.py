@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from draftlens.operators import distributions as D
 from draftlens.operators import normalize as N
+from draftlens.plans import careers as CA
 from draftlens.plans import classes as C
 from draftlens.plans import grades as G
 from draftlens.plans import model as M
 from draftlens.plans import pages as P
 from draftlens.plans import reports as R
+from draftlens.plans import reviews as RV
 from draftlens.plans import seasons as S
 from draftlens.plans import snaps as SN
 from draftlens.plans.run import run_study
@@ -332,6 +334,12 @@ def run_study_join_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_review_word_signals(spark: SparkSession, root: str) -> DataFrame:
+    s = StudyInputs(spark, root)
+    classes = C.class_outcomes(_enriched(spark, root))
+    return RV.word_signals(_write(RV.valued_reviews(s.draft_grades, classes), "valued_reviews"), s.teams)
+
+
 BASELINE_COLUMNS = ["yr", "drafted_by", "author", "site", "n_picks", "av", "car_av", "snaps", "norm", "number", "pick_val", "n_year"]
 
 
@@ -355,6 +363,31 @@ def run_grader_calibration_by_year(spark: SparkSession, root: str) -> DataFrame:
     return M.grader_calibration_by_year(_graded(spark, root))
 
 
+# Careers ------------------------------------------------------------------------------------------
+
+def _current(s: StudyInputs) -> DataFrame:
+    return _write(s.current_seasons(), "seasons_current")
+
+
+def run_career_survival(spark: SparkSession, root: str) -> DataFrame:
+    return CA.career_survival(_current(StudyInputs(spark, root)))
+
+
+def run_project_class_value(spark: SparkSession, root: str) -> DataFrame:
+    s = StudyInputs(spark, root)
+    return CA.project_class_value(_current(s), s.loaded_grades())
+
+
+def run_class_value_by_team(spark: SparkSession, root: str) -> DataFrame:
+    s = StudyInputs(spark, root)
+    return CA.class_value_by_team(_current(s), s.snap_counts, s.team_codes, s.teams)
+
+
+def run_link_snap_players(spark: SparkSession, root: str) -> DataFrame:
+    s = StudyInputs(spark, root)
+    return CA.link_snap_players(s.current_seasons(), s.snap_counts, s.team_codes)
+
+
 # Model --------------------------------------------------------------------------------------------
 
 def _model(spark: SparkSession, root: str) -> M.OutcomeModel:

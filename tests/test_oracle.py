@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from conftest import data_dirs
+from draftlens.plans import careers as CA
 from draftlens.plans import classes as C
 from draftlens.plans import grades as G
 from draftlens.plans import jobs
@@ -37,6 +38,10 @@ CASES = {
     "dedupe_fetched_pages": (jobs.run_dedupe_fetched_pages, P.LATEST_FETCHES_SQL),
     "class_outcomes": (jobs.run_class_outcomes, C.CLASS_OUTCOMES_SQL),
     "class_outcomes_once_per_player": (jobs.run_class_outcomes_once_per_player, C.CLASS_OUTCOMES_ONCE_PER_PLAYER_SQL),
+    "career_survival": (jobs.run_career_survival, CA.CAREER_SURVIVAL_SQL),
+    "project_class_value": (jobs.run_project_class_value, CA.PROJECT_CLASS_VALUE_SQL),
+    "class_value_by_team": (jobs.run_class_value_by_team, CA.CLASS_VALUE_BY_TEAM_SQL),
+    "link_snap_players": (jobs.run_link_snap_players, CA.LINK_SNAP_PLAYERS_SQL),
     "team_draft_ranking": (jobs.run_team_draft_ranking, C.TEAM_DRAFT_RANKING_SQL),
 }
 
