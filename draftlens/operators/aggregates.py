@@ -72,3 +72,8 @@ def lookup_map(pairs: DataFrame, key: str, value: str, out: str = "lookup", conf
     entry = F.struct("key", F.try_element_at("values", F.lit(1)).alias("value"))
     several = F.when(F.size("values") > 1, F.struct("key", "values"))
     return per_key.agg(F.map_from_entries(F.collect_list(entry)).alias(out), F.map_from_entries(F.collect_list(several)).alias(conflicts))
+
+
+def correlation(x: str, y: str) -> Column:
+    """Pearson correlation of two columns without missing values; null where either is constant."""
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions.normal import t_quantile
+from draftlens.operators.aggregates import correlation
 from draftlens.operators.joins import left_join_null_safe
 from draftlens.operators.ranking import average_rank_table, key_ranks
 from draftlens.operators.regression import OlsFit, Term, complete_rows, design_long, fit_ols, require_baselines
@@ -117,7 +118,7 @@ def _line(df: DataFrame, y: str, x: str, by: list[str] | None = None) -> DataFra
         F.when(F.var_pop(x) > 0, F.regr_slope(y, x)).alias("slope"),
         F.when(F.var_pop(x) > 0, F.regr_intercept(y, x)).alias("intercept"),
     ]
-    return df.groupBy(*(by or [])).agg(*aggs, F.corr(y, x).alias("r"))
+    return df.groupBy(*(by or [])).agg(*aggs, correlation(y, x).alias("r"))
 
 
 def trend_line(graded: DataFrame) -> DataFrame:
@@ -227,7 +228,8 @@ def _rank_correlations(rows: DataFrame, by: list[str], min_rows: int) -> DataFra
     """Per group with at least ``min_rows`` rows: ``n``, the Pearson correlation of number with
     value per pick, and ``spearman``, the correlation of their average ranks within the group.
 
-    Ranks come from the distributed rank helper, so a grader with very many rows is no single task.
+    Both are null where a group's grades or values are all the same. Ranks come from the distributed
+    rank helper, so a grader with very many rows is no single task.
     """
     sizes = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_rows)
     used = left_join_null_safe(rows.select(*by, "number", "av_per_year_pick"), sizes, by, how="left_semi")
@@ -238,8 +240,8 @@ def _rank_correlations(rows: DataFrame, by: list[str], min_rows: int) -> DataFra
     ranked = left_join_null_safe(left_join_null_safe(used, r_num, [*by, "number"]), r_val, [*by, "av_per_year_pick"])
     return ranked.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr("number", "av_per_year_pick").alias("pearson"),
-        F.corr("r_x", "r_y").alias("spearman"),
+        correlation("number", "av_per_year_pick").alias("pearson"),
+        correlation("r_x", "r_y").alias("spearman"),
     )
 
 

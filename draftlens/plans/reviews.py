@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions.grades import rename_franchise
 from draftlens.functions.text import repair_apostrophe
+from draftlens.operators.aggregates import correlation
 from draftlens.plans.grades import league_teams
 
 # Letters and combining marks, with single apostrophes between them.
@@ -44,19 +43,13 @@ def word_signals(reviews: DataFrame, teams: DataFrame) -> DataFrame:
     values are standardized first, so one sum per word gives each correlation. A correlation is null
     where it is undefined, as for a word in every review. ``reviews`` is read twice.
     """
-    number, value = F.col("number"), F.col("value")
     total = reviews.agg(
-        F.count(F.lit(1)).alias("n"), F.covar_pop(number, value).alias("covariance"),
-        *[f(c).alias(f"{name}_{c}") for c in ("number", "value") for name, f in
-          (("mean", F.avg), ("low", F.min), ("high", F.max), ("variance", F.var_pop))],
+        F.count(F.lit(1)).alias("n"), correlation("number", "value").alias("r"),
+        *[f(c).alias(f"{name}_{c}") for c in ("number", "value") for name, f in (("mean", F.avg), ("spread", F.stddev_pop))],
     ).first()
-    spread = {
-        c: math.sqrt(total[f"variance_{c}"]) if total[f"low_{c}"] != total[f"high_{c}"] else None for c in ("number", "value")
-    }
-    correlation = total["covariance"] / spread["number"] / spread["value"] if all(spread.values()) else None
 
     def standardized(c: str) -> Column:
-        return (F.col(c) - F.lit(total[f"mean_{c}"])) / F.lit(spread[c]).cast("double")
+        return F.try_divide(F.col(c) - F.lit(total[f"mean_{c}"]), F.lit(total[f"spread_{c}"]))
 
     names = league_teams(teams).select(F.explode(distinct_words(F.col("name"))).alias("word")).distinct()
     words = (
@@ -68,7 +61,7 @@ def word_signals(reviews: DataFrame, teams: DataFrame) -> DataFrame:
     count, n = F.col("n_reviews").cast("double"), F.lit(float(total["n"]))
     scale = F.when(count < n, F.sqrt(count * (n - count)))
     signals = words.select("word", "n_reviews", (F.col("g") / scale).alias("grade_r"), (F.col("v") / scale).alias("value_r"))
-    between = F.lit(correlation).cast("double")
+    between = F.lit(total["r"]).cast("double")
     left = [F.lit(1.0) - r * r for r in (F.col("grade_r"), between)]
     extra = (F.col("value_r") - F.col("grade_r") * between) / F.sqrt(left[0] * left[1])
     return signals.withColumn("extra_r", F.when((left[0] > _EXPLAINED) & (left[1] > _EXPLAINED), extra))

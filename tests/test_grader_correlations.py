@@ -38,6 +38,16 @@ def test_built_example(spark):
     assert out[2013.0].spearman_change == pytest.approx(-2.0)
 
 
+def test_constant_grades_have_no_correlation(spark):
+    rows = [(a, 2012.0, float(i) if a == "varied" else 2.3, 2.3, float(i)) for a in ("varied", "constant") for i in range(30)]
+    df = spark.createDataFrame(rows, "author string, yr double, number double, norm double, av_per_year_pick double")
+    for result in (M.grader_predictive_power(df), M.grader_calibration_by_year(df)):
+        found = {r.author: (r.n, r.pearson, r.spearman) for r in result.collect()}
+        assert found == {"varied": (30, pytest.approx(1.0), pytest.approx(1.0)), "constant": (30, None, None)}
+    line = M.trend_line(df).first()
+    assert (line.n, line.slope, line.intercept, line.r) == (60, None, None, None)
+
+
 @pytest.mark.parametrize("folder", data_dirs())
 def test_matches_brute_force(spark, folder):
     graded = _graded(spark, folder)
