@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from draftlens.plans import seasons as S
 from draftlens.plans import snaps as SN
 from draftlens.plans.study import StudyInputs
 
@@ -26,6 +27,12 @@ def _shuffles(df) -> int:
     return plan.getvalue().count("Exchange hashpartitioning")
 
 
+def test_current_seasons_and_their_changes_shuffle_rows_once(spark, small_dir, no_broadcast):
+    typed = StudyInputs(spark, small_dir).typed_seasons()
+    assert _shuffles(S.current_seasons(typed)) == 1
+    assert _shuffles(S.merged_changes(typed, typed)) == 1
+
+
 def test_snap_shares_shuffle_rows_once(spark, small_dir, no_broadcast):
     inputs = StudyInputs(spark, small_dir)
     assert _shuffles(SN.prepared_snaps(inputs.snap_counts)) == 1
