@@ -83,8 +83,13 @@ def start_snap_page_stream(
     pages: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Parse arriving snap-count pages exactly as the batch job does and append the rows to
-    ``table``, partitioned by season."""
-    rows = P.snap_page_rows(pages).select(*P.SNAP_PAGE_COLUMNS)
+    ``table``, partitioned by season.
+
+    The pages of a batch are spread over all cores first, as a few large files would otherwise be
+    parsed by as few tasks.
+    """
+    spread = pages.repartition(pages.sparkSession.sparkContext.defaultParallelism, "page_id")
+    rows = P.snap_page_rows(spread).select(*P.SNAP_PAGE_COLUMNS)
     return _append_stream(rows, table, checkpoint, "season", available_now)
 
 

@@ -16,7 +16,7 @@ from draftlens.plans import grades as G
 from draftlens.plans import pages as P
 from draftlens.plans import seasons as S
 from draftlens.plans.run import STAGES, run_study
-from draftlens.sources.tables import read_table
+from draftlens.sources.tables import WEB_PAGES, read_table
 from draftlens.streaming import jobs as J
 
 WAVES = 2
@@ -124,3 +124,16 @@ def _committed(out: str, stage: str) -> str:
         if os.path.exists(f"{out}/{stage}/{name}/_SUCCESS"):
             return f"{out}/{stage}/{name}"
     raise AssertionError(f"no committed attempt of {stage}")
+
+
+def test_pages_of_one_file_are_parsed_by_several_tasks(spark, tmp_path):
+    # Made-up pages, all in one file.
+    page = "<table></table><table><tr><th>player</th></tr><tr><td>P{0}</td></tr></table>"
+    rows = [(i, "snaps", "2019", f"http://a.example/{i}", None, 200, page.format(i)) for i in range(40)]
+    spark.createDataFrame(rows, WEB_PAGES).coalesce(1).write.parquet(str(tmp_path / "in"))
+    table = str(tmp_path / "table")
+    stream = spark.readStream.schema(WEB_PAGES).parquet(str(tmp_path / "in"))
+    J.start_snap_page_stream(stream, table, str(tmp_path / "progress")).awaitTermination()
+    found = J.read_snap_page_table(spark, table)
+    assert sorted(r.player for r in found.collect()) == sorted(f"P{i}" for i in range(40))
+    assert found.select(F.input_file_name()).distinct().count() > 1
