@@ -20,11 +20,15 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-def _shuffles(df) -> int:
+def _plan(df) -> str:
     plan = io.StringIO()
     with redirect_stdout(plan):
         df.explain()
-    return plan.getvalue().count("Exchange hashpartitioning")
+    return plan.getvalue()
+
+
+def _shuffles(df) -> int:
+    return _plan(df).count("Exchange hashpartitioning")
 
 
 def test_current_seasons_and_their_changes_shuffle_rows_once(spark, small_dir, no_broadcast):
@@ -37,3 +41,8 @@ def test_snap_shares_shuffle_rows_once(spark, small_dir, no_broadcast):
     inputs = StudyInputs(spark, small_dir)
     assert _shuffles(SN.prepared_snaps(inputs.snap_counts)) == 1
     assert _shuffles(inputs.snap_shares()) == 1
+
+
+def test_snap_names_are_parsed_after_the_shuffle(spark, small_dir):
+    before_shuffle = _plan(SN.prepared_snaps(StudyInputs(spark, small_dir).snap_counts)).split("Exchange hashpartitioning")[-1]
+    assert "regexp_replace" not in before_shuffle
