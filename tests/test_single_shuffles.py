@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import io
 from contextlib import redirect_stdout
 
@@ -46,3 +47,20 @@ def test_snap_shares_shuffle_rows_once(spark, small_dir, no_broadcast):
 def test_snap_names_are_parsed_after_the_shuffle(spark, small_dir):
     before_shuffle = _plan(SN.prepared_snaps(StudyInputs(spark, small_dir).snap_counts)).split("Exchange hashpartitioning")[-1]
     assert "regexp_replace" not in before_shuffle
+
+
+def test_class_seasons_are_the_current_rows_without_shuffling_their_other_columns(spark, small_dir):
+    columns = "fo_master_id string, year bigint, av double, age double, notes string, updated_at timestamp_ntz"
+    early, late = datetime.datetime(2015, 1, 1), datetime.datetime(2016, 1, 1)
+    rows = [
+        ("p1", 2014, 1.0, None, "old", early),
+        ("p1", 2014, 2.0, None, "x", late), ("p1", 2014, 2.0, None, "x", late),  # an exact repeat
+        ("p1", 2014, 2.0, None, "y", late), ("p1", 2014, 2.0, 25.0, None, late), ("p1", 2014, 2.0, None, None, late),
+        (None, None, None, None, None, None), (None, None, None, None, None, None),
+    ]
+    typed = spark.createDataFrame(rows, columns)
+    narrow = S.current_seasons(typed, ["fo_master_id", "av"])
+    assert sorted(map(str, narrow.collect())) == sorted(map(str, S.current_seasons(typed).select("fo_master_id", "av").collect()))
+    assert narrow.count() == 5
+    plan = _plan(StudyInputs(spark, small_dir).class_seasons())
+    assert "notes" not in plan.split("+- Project")[0] and "xxhash64" in plan
