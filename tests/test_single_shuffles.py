@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from draftlens.operators.regression import Term, fit_ols
 from draftlens.plans import seasons as S
 from draftlens.plans import snaps as SN
 from draftlens.plans.study import StudyInputs
@@ -64,3 +65,12 @@ def test_class_seasons_are_the_current_rows_without_shuffling_their_other_column
     assert narrow.count() == 5
     plan = _plan(StudyInputs(spark, small_dir).class_seasons())
     assert "notes" not in plan.split("+- Project")[0] and "xxhash64" in plan
+
+
+def test_leverage_needs_no_loops_over_the_design(spark):
+    rows = [(float(i % 5 + i), float(i), "abc"[i % 3], "xyz"[i % 4 % 3]) for i in range(24)]
+    df = spark.createDataFrame(rows, "y double, v double, team string, author string")
+    fit = fit_ols(df, "y", [Term.intercept(), Term.numeric("v"), Term.factor("team", "a"), Term.factor("author", "x")])
+    scored = fit.augment(df)
+    assert "lambda" not in _plan(scored)
+    assert sum(r.hat for r in scored.collect()) == pytest.approx(fit.rank)
