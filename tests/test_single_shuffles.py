@@ -74,3 +74,8 @@ def test_leverage_needs_no_loops_over_the_design(spark):
     scored = fit.augment(df)
     assert "lambda" not in _plan(scored)
     assert sum(r.hat for r in scored.collect()) == pytest.approx(fit.rank)
+
+
+def test_grade_rows_are_not_shuffled_for_team_medians(spark, small_dir, no_broadcast):
+    joins = [line for line in _plan(StudyInputs(spark, small_dir).prepared_grades()).splitlines() if "SortMergeJoin" in line]
+    assert joins and not any("team" in line for line in joins)
