@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.plans import classes as C
-from draftlens.plans import grades as G
-from draftlens.plans import pages as P
 from draftlens.plans import seasons as S
 from draftlens.plans import snaps as SN
 from draftlens.plans.model import fit_outcome_model, model_rows
@@ -61,37 +59,28 @@ def run_study(spark: SparkSession, root: str, out: str, until: str | None = None
             model = fit_outcome_model(tables["model_input"])
         return model
 
-    builders: dict[str, tuple[Callable[[], DataFrame], tuple[str, ...]]] = {
-        "seasons_current": (lambda: S.current_seasons(inputs.typed_seasons()), ("year",)),
-        "snap_totals": (lambda: SN.team_totals(SN.prepared_snaps(inputs.snap_counts)), ()),
-        "snaps": (lambda: SN.usage_shares(tables["snap_totals"]), ("season",)),
-        "value_chart": (lambda: P.value_chart(inputs.web_pages), ()),
-        "seasons_enriched": (
-            lambda: C.enrich_seasons(
-                tables["seasons_current"], tables["snaps"], tables["value_chart"], inputs.team_codes
-            ),
-            (),
+    # Later stages read every table whole, so none is split into folders, for which all its rows would be sorted.
+    builders: dict[str, Callable[[], DataFrame]] = {
+        "seasons_current": inputs.current_seasons,
+        "snap_totals": inputs.team_totals,
+        "snaps": lambda: SN.usage_shares(tables["snap_totals"]),
+        "value_chart": inputs.value_chart,
+        "seasons_enriched": lambda: C.enrich_seasons(
+            tables["seasons_current"].select(*S.CLASS_SEASON_COLUMNS), tables["snaps"], tables["value_chart"], inputs.team_codes
         ),
-        "classes": (lambda: C.class_outcomes(tables["seasons_enriched"]), ()),
-        "grades_with_consensus": (lambda: G.consensus_grades(inputs.prepared_grades()), ()),
-        "graded_classes": (
-            lambda: C.graded_classes(
-                tables["classes"], tables["grades_with_consensus"], C.class_draft_capital(tables["seasons_enriched"])
-            ),
-            (),
+        "classes": lambda: C.class_outcomes(tables["seasons_enriched"]),
+        "grades_with_consensus": inputs.consensus_grades,
+        "graded_classes": lambda: C.graded_classes(
+            tables["classes"], tables["grades_with_consensus"], C.class_draft_capital(tables["seasons_enriched"])
         ),
-        "model_input": (
-            lambda: model_rows(tables["graded_classes"], C.yearly_baseline_rows(tables["graded_classes"])),
-            (),
-        ),
-        "model_coefficients": (lambda: fitted().coefficients(spark), ()),
-        "model_summary": (lambda: fitted().summary(spark), ()),
-        "model_scores": (lambda: fitted().scores(), ()),
+        "model_input": lambda: model_rows(tables["graded_classes"], C.yearly_baseline_rows(tables["graded_classes"])),
+        "model_coefficients": lambda: fitted().coefficients(spark),
+        "model_summary": lambda: fitted().summary(spark),
+        "model_scores": lambda: fitted().scores(),
     }
     base = out.rstrip("/")
     for position, stage in enumerate(STAGES, start=1):
-        build, partition_by = builders[stage]
-        table, ran = stage_table(spark, f"{base}/{stage}", build, partition_by)
+        table, ran = stage_table(spark, f"{base}/{stage}", builders[stage])
         tables[stage] = table
         manifest.append((stage, position, f"{base}/{stage}", ran, table.count()))
         if stage == until:

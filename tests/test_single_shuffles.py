@@ -11,6 +11,7 @@ import pytest
 from draftlens.operators.regression import Term, fit_ols
 from draftlens.plans import seasons as S
 from draftlens.plans import snaps as SN
+from draftlens.plans.run import run_study
 from draftlens.plans.study import StudyInputs
 
 
@@ -45,6 +46,19 @@ def test_snap_shares_shuffle_rows_once(spark, small_dir, no_broadcast):
     assert _shuffles(inputs.snap_shares()) == 1
 
 
+def test_current_seasons_are_sorted_once_and_not_grouped(spark, small_dir, no_broadcast):
+    inputs = StudyInputs(spark, small_dir)
+    for rows in (inputs.current_seasons(), inputs.class_seasons()):
+        plan = _plan(rows)
+        assert plan.count("- Sort ") + plan.count(") Sort ") == 1 and "Aggregate" not in plan
+
+
+def test_study_tables_are_not_sorted_into_folders(spark, small_dir, tmp_path):
+    manifest = run_study(spark, small_dir, str(tmp_path), until="snaps")
+    assert manifest.count() == 3
+    assert not [p for p in tmp_path.rglob("*=*") if p.is_dir()]
+
+
 def test_snap_names_are_parsed_after_the_shuffle(spark, small_dir):
     before_shuffle = _plan(SN.prepared_snaps(StudyInputs(spark, small_dir).snap_counts)).split("Exchange hashpartitioning")[-1]
     assert "regexp_replace" not in before_shuffle
