@@ -53,6 +53,15 @@ def test_current_seasons_are_sorted_once_and_not_grouped(spark, small_dir, no_br
         assert plan.count("- Sort ") + plan.count(") Sort ") == 1 and "Aggregate" not in plan
 
 
+def test_snaps_are_sorted_once_and_not_grouped(spark, small_dir, no_broadcast):
+    inputs = StudyInputs(spark, small_dir)
+    prepared = _plan(inputs.prepared_snaps())
+    assert prepared.count("- Sort ") + prepared.count(") Sort ") == 1 and "Aggregate" not in prepared
+    totals = inputs.snap_totals()
+    shares = _plan(SN.usage_shares(spark.createDataFrame([], totals.schema)))
+    assert shares.count("- Sort ") + shares.count(") Sort ") == 1 and shares.count("- Window ") == 1
+
+
 def test_study_tables_are_not_sorted_into_folders(spark, small_dir, tmp_path):
     manifest = run_study(spark, small_dir, str(tmp_path), until="snaps")
     assert manifest.count() == 3
