@@ -9,6 +9,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from draftlens.operators.regression import Term, fit_ols
+from draftlens.plans import classes as C
 from draftlens.plans import seasons as S
 from draftlens.plans import snaps as SN
 from draftlens.plans.run import run_study
@@ -68,6 +69,19 @@ def test_study_tables_are_not_sorted_into_folders(spark, small_dir, tmp_path):
     assert not [p for p in tmp_path.rglob("*=*") if p.is_dir()]
 
 
+def test_careers_and_their_snaps_are_sorted_by_what_differs_most(spark, small_dir, no_broadcast):
+    inputs = StudyInputs(spark, small_dir)
+    seasons = inputs.typed_seasons()
+    assert "Sort [__key_hash" in _plan(S.career_value(seasons))
+    shares = spark.createDataFrame(
+        [("A B", "1-A.B", "RB", "off", "2015", "NFL", "off", 1.0, 1.0)],
+        "player string, pbp_name string, position string, position_type string, season string, team string, "
+        "snap_type string, snaps double, pct double",
+    )
+    chart = spark.createDataFrame([(1, 3000.0)], "pick bigint, fs_draft_value double")
+    assert "SortMergeJoin [coalesce(pbp_id" in _plan(C.enrich_seasons(seasons, shares, chart, inputs.team_codes))
+
+
 def test_snap_names_are_parsed_after_the_shuffle(spark, small_dir):
     before_shuffle = _plan(SN.prepared_snaps(StudyInputs(spark, small_dir).snap_counts)).split("Exchange hashpartitioning")[-1]
     assert "regexp_replace" not in before_shuffle
